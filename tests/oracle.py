@@ -1,0 +1,69 @@
+"""Compare a Spark result with a DuckDB statement over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = [
+    "raw_postings", "ledger_entries", "statement_files", "category_rules", "category_rollups",
+    "play_payloads", "roster_people", "greeting_blocks",
+]
+
+
+def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(tables_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return ("num", float(v))
+    if isinstance(v, float):
+        return ("num", None if math.isnan(v) else v)
+    if isinstance(v, bool):
+        return ("bool", v)
+    if isinstance(v, int):
+        return ("num", float(v))
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return ("ts", v)
+    if isinstance(v, (list, tuple)):
+        return ("list", tuple(_norm(x) for x in v))
+    return ("v", v)
+
+
+def rows_of_spark(df) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in df.collect()]
+
+
+def rows_of_sql(con, sql: str) -> list[tuple]:
+    return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
+
+
+def _close(a, b, rel=1e-9):
+    if a == b:
+        return True
+    if a[0] == "num" and b[0] == "num" and a[1] is not None and b[1] is not None:
+        return abs(a[1] - b[1]) <= rel * max(1.0, abs(a[1]), abs(b[1]))
+    return False
+
+
+def assert_same_rows(got: list[tuple], want: list[tuple], ordered: bool = False) -> None:
+    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
+    if not ordered:
+        got = sorted(got, key=repr)
+        want = sorted(want, key=repr)
+    for i, (g, w) in enumerate(zip(got, want)):
+        assert len(g) == len(w), f"row {i}: width {len(g)} != {len(w)}"
+        assert all(_close(x, y) for x, y in zip(g, w)), f"row {i}: {g} != {w}"
