@@ -122,3 +122,12 @@ def period_year(d: str | Column) -> Column:
 
 def period_month(d: str | Column) -> Column:
     return F.month(col(d)).cast("int")
+
+
+def ntz_literal(value) -> Column:
+    """A Python datetime taken as UTC wall clock, as a TIMESTAMP_NTZ literal (no zone conversion)."""
+    if value.tzinfo is not None:
+        import datetime as _dt
+
+        value = value.astimezone(_dt.timezone.utc).replace(tzinfo=None)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
