@@ -230,17 +230,28 @@ def first_match(
     )
 
 
-def matching_rule_ids(rules: list[Rule], upper_text: str, amount: str | None, bank_category: str | None) -> Column:
-    """Array of the ids of every rule that matches (not only the first)."""
-    if not rules:
-        return F.array().cast("array<bigint>")
+def matching_conditions(
+    rules: list[Rule], upper_text: str, amount: str | None, bank_category: str | None
+) -> tuple[Column, list[tuple[int, int]]]:
+    """Array of the indexes of every distinct rule condition that holds, and ``(index, rule_id)`` pairs.
+
+    Rules with the same conditions (packs often repeat a pattern) share one
+    evaluation; conditions that can never hold (a bank category on rows that
+    have none) are left out. The array is one primitive array per row, built
+    and filtered in generated code (no per-condition allocation, no lambda).
+    """
     u = sql_name(upper_text)
     a = None if amount is None else sql_name(amount)
     b = None if bank_category is None else sql_name(bank_category)
-    arms = ", ".join(
-        f"CASE WHEN {rule_condition_sql(r, u, a, b)} THEN CAST({r.rule_id} AS BIGINT) END" for r in rules
-    )
-    return F.expr(f"filter(array({arms}), x -> x IS NOT NULL)")
+    by_condition: dict[str, list[int]] = {}
+    for r in rules:
+        by_condition.setdefault(rule_condition_sql(r, u, a, b), []).append(r.rule_id)
+    live = [(c, ids) for c, ids in by_condition.items() if c != "false"]
+    pairs = [(i, rid) for i, (_, ids) in enumerate(live) for rid in ids]
+    if not live:
+        return F.expr("CAST(array() AS ARRAY<INT>)"), pairs
+    arms = ", ".join(f"CASE WHEN {c} THEN {i} ELSE -1 END" for i, (c, _) in enumerate(live))
+    return F.expr(f"array_remove(array({arms}), -1)"), pairs
 
 
 def classify(
