@@ -306,6 +306,14 @@ def curated_table(tables: LedgerTables) -> DataFrame:
     return typed_curated(cur)
 
 
+def replay_days(tables: LedgerTables, files: DataFrame, rules: list[R.Rule]) -> None:
+    """One incremental run per calendar day of ``landed_at``, oldest first, stamped with that day's latest landing."""
+    dated = files.withColumn("landed_day", F.to_date("landed_at"))
+    days = dated.groupBy("landed_day").agg(F.max("landed_at").alias("ts")).orderBy("landed_day").collect()
+    for d in days:
+        run_incremental_load(tables, dated.where(F.col("landed_day") == F.lit(d["landed_day"])).drop("landed_day"), rules, d["ts"])
+
+
 def replay_ledger_batches(spark: SparkSession, tables_dir: str, pack: str = "incremental") -> DataFrame:
     """Run the incremental job once per landing day of the statement files, oldest day first.
 
@@ -313,11 +321,8 @@ def replay_ledger_batches(spark: SparkSession, tables_dir: str, pack: str = "inc
     curated row appended over all runs.
     """
     tables = LedgerTables.over(spark, tables_dir)
-    files = T.statement_files(spark, tables_dir).withColumn("landed_day", F.to_date("landed_at"))
     rules = R.load_pack(T.category_rules(spark, tables_dir), pack)
-    days = files.groupBy("landed_day").agg(F.max("landed_at").alias("ts")).orderBy("landed_day").collect()
-    for d in days:
-        run_incremental_load(tables, files.where(F.col("landed_day") == F.lit(d["landed_day"])).drop("landed_day"), rules, d["ts"])
+    replay_days(tables, T.statement_files(spark, tables_dir), rules)
     own = tables.curated_appended()
     return own.select(
         X.ntz_to_instant(X.parse_stamp_text("dwh_insert_date")).alias("dwh_insert_date"),
