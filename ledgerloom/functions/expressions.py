@@ -88,8 +88,11 @@ def parse_stamp_text(c: str | Column) -> Column:
 
 
 def stamp_text(c: str | Column) -> Column:
-    """UTC wall clock as stored stamp text ``yyyy-MM-dd HH:mm:ss``."""
-    return F.date_format(col(c), STAMP_TEXT_FORMAT)
+    """UTC wall clock as stored stamp text ``yyyy-MM-dd HH:mm:ss``, with ``.ffffff`` only when the stamp has a fraction."""
+    c = col(c)
+    return F.when(F.date_format(c, "SSSSSS") == "000000", F.date_format(c, STAMP_TEXT_FORMAT)).otherwise(
+        F.date_format(c, STAMP_TEXT_FORMAT + ".SSSSSS")
+    )
 
 
 def parse_iso_utc(c: str | Column) -> Column:

@@ -9,11 +9,17 @@ Two insert-only tables hold the ledger:
 A run builds the statement batch, appends the batch rows whose key
 (account_id, date, upper-cased description, parsed amount) the raw table does
 not hold, reads the curated high-water mark, and curates every raw row loaded
-after it. Rows stamped exactly at the mark that the curated table lacks are
-curated too, which repairs a curated write that stopped half way. Curated
-rows are appended one load stamp at a time, oldest first, so the mark only
-passes a stamp once every older stamp is complete. Every step is safe to
-rerun: a second run with the same batch appends nothing.
+after it. Rows stamped at the mark that the curated table lacks are curated
+too, which repairs a curated write that stopped half way.
+
+A small mark log makes that repair exact for this job's own writes: before
+its curated append a run records the mark it started from, and after it the
+new mark. The next run starts from the latest recorded mark (or, with no
+record yet, the latest curated stamp) and curates the raw rows at or after it
+minus, as a multiset, the curated rows at or after it, so rows a stopped run
+did write are never curated twice and rows it did not write are not lost.
+Every step is safe to rerun: a second run with the same batch appends
+nothing.
 
 Each table is read as its stored base (the tables folder) plus everything a
 :class:`LedgerTables` store has appended; appends go to the store only.
@@ -39,7 +45,14 @@ from ledgerloom.sources.store import TableStore, export_csv
 
 EPOCH = dt.datetime(1970, 1, 1)
 RAW_KEY = ["account_id", "date", "description_upper", "amount"]
-CURATED_MATCH = ["stamp_text", "account_id", "date", "description", "amount"]
+CURATED_MATCH = ["dwh_insert_date", "account_id", "date", "description", "amount"]
+MARK_SCHEMA = T_.StructType(
+    [
+        T_.StructField("seq", T_.LongType()),
+        T_.StructField("mark", T_.TimestampNTZType()),
+        T_.StructField("phase", T_.StringType()),
+    ]
+)
 
 RAW_SCHEMA = T_.StructType(
     [
@@ -86,6 +99,18 @@ class LedgerTables:
         self.store.ensure("raw_postings", RAW_SCHEMA, ["load_date"])
         self.store.ensure("ledger_entries", CURATED_SCHEMA, ["load_date"])
         self.store.ensure("statement_rejects", P.REJECT_SCHEMA)
+        self.store.ensure("curation_marks", MARK_SCHEMA)
+
+    def recorded_mark(self) -> dt.datetime | None:
+        """The mark of the latest curation record, if any run has recorded one."""
+        rows = self.store.read("curation_marks", MARK_SCHEMA).orderBy(F.col("seq").desc()).limit(1).collect()
+        return rows[0]["mark"] if rows else None
+
+    def record_mark(self, mark: dt.datetime, phase: str) -> None:
+        marks = self.store.read("curation_marks", MARK_SCHEMA)
+        seq = (marks.agg(F.max("seq")).collect()[0][0] or 0) + 1
+        row = self.store.spark.createDataFrame([(seq, mark, phase)], MARK_SCHEMA)
+        self.store.append("curation_marks", row)
 
     def raw_appended(self) -> DataFrame:
         return self.store.read("raw_postings", RAW_SCHEMA)
@@ -164,25 +189,30 @@ def high_water_mark(curated: DataFrame) -> dt.datetime:
     return row["m"] or EPOCH
 
 
+def current_mark(tables: LedgerTables) -> dt.datetime:
+    """Where curation continues: the latest recorded mark, else the latest curated stamp."""
+    recorded = tables.recorded_mark()
+    return recorded if recorded is not None else high_water_mark(tables.curated())
+
+
 def rows_to_curate(tables: LedgerTables, mark: dt.datetime) -> DataFrame:
-    """Raw rows after the mark, plus rows at the mark the curated table lacks (as a multiset)."""
-    after = tables.raw_since(mark, inclusive=False)
+    """Raw rows at or after the mark that the curated table lacks, as a multiset.
+
+    Normally the curated table holds nothing after the mark, so this is every
+    raw row after it plus the rows at it not yet curated; after a stopped run
+    it also leaves out exactly the rows that run managed to write.
+    """
+    mark_lit = X.ntz_literal(mark)
     mark_text = mark.strftime("%Y-%m-%d %H:%M:%S")
-    at_raw = (
-        tables.raw_since(mark, inclusive=True)
-        .where(F.col("dwh_insert_date") == X.ntz_literal(mark))
-        .select(X.stamp_text("dwh_insert_date").alias("stamp_text"), "account_id", "date", "description", "amount")
-    )
-    at_cur = (
+    raw = tables.raw_since(mark, inclusive=True).select(*CURATED_MATCH)
+    cur_stamp = X.parse_stamp_text("dwh_insert_date")
+    cur = (
         tables.curated()
-        .where(F.col("dwh_insert_date").startswith(F.lit(mark_text)))
-        .where(X.parse_stamp_text("dwh_insert_date") == X.ntz_literal(mark))
-        .select(X.stamp_text(X.parse_stamp_text("dwh_insert_date")).alias("stamp_text"), "account_id", "date", "description", "amount")
+        .where(F.col("dwh_insert_date") >= F.lit(mark_text))
+        .select(cur_stamp.alias("dwh_insert_date"), "account_id", "date", "description", "amount")
+        .where(F.col("dwh_insert_date") >= mark_lit)
     )
-    missing = at_raw.exceptAll(at_cur).select(
-        X.ntz_literal(mark).alias("dwh_insert_date"), "date", "description", "amount", "account_id"
-    )
-    return after.unionByName(missing)
+    return raw.exceptAll(cur).select(*RAW_COLS)
 
 
 def curate(rows: DataFrame, rules: list[R.Rule]) -> DataFrame:
@@ -193,13 +223,6 @@ def curate(rows: DataFrame, rules: list[R.Rule]) -> DataFrame:
     return R.classify(usable, rules, amount="parsed_amount")
 
 
-def append_curated_by_stamp(tables: LedgerTables, classified: DataFrame) -> None:
-    """Append curated rows one load stamp at a time, oldest first."""
-    stamps = [r["dwh_insert_date"] for r in classified.select("dwh_insert_date").distinct().orderBy("dwh_insert_date").collect()]
-    for s in stamps:
-        tables.append_curated(classified.where(F.col("dwh_insert_date") == X.ntz_literal(s)))
-
-
 def typed_curated(rows: DataFrame) -> DataFrame:
     """Curated rows as the job returns them: stamp as TIMESTAMP, amount parsed."""
     return rows.select(
@@ -228,9 +251,12 @@ def append_new_raw(tables: LedgerTables, files: DataFrame, batch_ts: dt.datetime
 def curate_since_mark(tables: LedgerTables, rules: list[R.Rule]) -> DataFrame:
     """Step 2: classify every raw row not yet curated and append it; returns the appended curated rows."""
     tables.ensure()
-    mark = high_water_mark(tables.curated())
+    mark = current_mark(tables)
     classified = curate(rows_to_curate(tables, mark), rules).checkpoint(eager=True)
-    append_curated_by_stamp(tables, classified)
+    tables.record_mark(mark, "started")
+    tables.append_curated(classified)
+    latest = classified.agg(F.max("dwh_insert_date")).collect()[0][0]
+    tables.record_mark(max(mark, latest) if latest is not None else mark, "done")
     return classified
 
 

@@ -109,7 +109,7 @@ def test_rerun_appends_nothing(spark, sf0001):
     tables = ledger_load.LedgerTables.over(spark, sf0001)
     files = T.statement_files(spark, sf0001)
     rules = R.load_pack(T.category_rules(spark, sf0001), "incremental")
-    ts = dt.datetime(2031, 2, 1)
+    ts = dt.datetime(2031, 2, 1, 0, 0, 0, 123456)
     first = ledger_load.run_incremental_load(tables, files, rules, ts).count()
     assert first > 0
     assert ledger_load.run_incremental_load(tables, files, rules, ts).count() == 0
