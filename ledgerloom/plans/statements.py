@@ -127,11 +127,12 @@ def build_ledger(spark: SparkSession, tables_dir: str, batch_ts: dt.datetime | N
     Rejected lines and files are quarantined as part of the build.
     """
     files = picked_files(spark, tables_dir)
-    lines = S.data_lines(files)
+    lines = S.data_lines(files).persist()
     ts = batch_ts or default_batch_ts(files)
     store = TableStore(spark, new_run_folder(spark, "build_ledger"))
     quarantine(store, rejects(files, lines))
-    batch = ledger_batch(lines, ts)
+    batch = ledger_batch(lines, ts).checkpoint(eager=True)
+    lines.unpersist()
     return batch.select(X.ntz_to_instant("dwh_insert_date").alias("dwh_insert_date"), *LEDGER_KEY)
 
 

@@ -70,15 +70,18 @@ def _blank(c: Column) -> Column:
 
 
 def with_layout(files: DataFrame) -> DataFrame:
-    """Adds ``lines`` (the body split on LF, CR and byte-order mark removed), ``layout`` and ``header_line``."""
-    raw_lines = F.split(F.col("body"), "\n")
-    lines = F.transform(
-        raw_lines, lambda l, i: F.when(i == 0, F.regexp_replace(_clean_line(l), BOM_AT_START, "")).otherwise(_clean_line(l))
+    """Adds ``lines`` (the body split on LF, CR and byte-order mark removed), ``layout`` and ``header_line``.
+
+    Splitting on ``CR? LF`` and trimming the body's leading byte-order mark
+    are plain string functions, so the whole step stays in generated code.
+    """
+    text = F.regexp_replace(F.col("body"), BOM_AT_START, "")
+    staged = files.withColumn(
+        "lines", F.when(F.col("body").isNotNull(), F.split(text, r"\r?\n")).otherwise(F.array().cast("array<string>"))
     )
-    staged = files.withColumn("lines", F.when(F.col("body").isNotNull(), lines).otherwise(F.array().cast("array<string>")))
-    l1 = F.get(F.col("lines"), 0)
-    l7 = F.get(F.col("lines"), 6)
-    any_text = F.exists("lines", lambda l: ~_blank(l))
+    l1 = _clean_line(F.get(F.col("lines"), 0))
+    l7 = _clean_line(F.get(F.col("lines"), 6))
+    any_text = F.regexp_replace(text, r"\s", "") != ""
     layout = (
         F.when(l1 == F.lit(CARD_HEADER), F.lit("card"))
         .when(l1 == F.lit(CHECKING_HEADER), F.lit("checking"))
@@ -120,8 +123,8 @@ def data_lines(files: DataFrame) -> DataFrame:
         "landed_at",
         "layout",
         "header_line",
-        F.posexplode("lines").alias("pos", "line"),
-    ).where(((F.col("pos") + 1) > F.col("header_line")) & ~_blank(F.col("line")))
+        F.posexplode("lines").alias("pos", "raw_line"),
+    ).withColumn("line", _clean_line(F.col("raw_line"))).where(((F.col("pos") + 1) > F.col("header_line")) & ~_blank(F.col("line")))
     parsed = exploded.select(
         "file_id",
         "account_id",
