@@ -378,3 +378,22 @@ def replay_play_polls(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_
         "listener_id", "unique_identifier", "song_id", "popularity", "date_time_played", "album_id", "artist_id",
         F.col("first_payload_id").cast("bigint").alias("first_payload_id"),
     )
+
+
+def listening_sessions(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
+    """Listening sessions per listener: plays no more than ``gap`` apart belong to one session.
+
+    Built on Spark's ``session_window`` over the play instants of the fact
+    (each play once); sessions merge within each listener's sorted plays, so
+    no pairwise comparison is made.
+    """
+    fact = listening_star(spark, tables_dir).fact.where(F.col("played_at_utc").isNotNull())
+    timed = fact.select("listener_id", "song_id", "duration_ms", X.ntz_to_instant("played_at_utc").alias("played_at"))
+    sessions = timed.groupBy("listener_id", F.session_window("played_at", gap).alias("s")).agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_distinct("song_id").alias("songs"),
+        (F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("double") / F.lit(60000.0)).alias("minutes"),
+        F.min("played_at").alias("first_played_at"),
+        F.max("played_at").alias("last_played_at"),
+    )
+    return sessions.select("listener_id", "first_played_at", "last_played_at", "plays", "songs", "minutes")

@@ -308,3 +308,35 @@ def pack_disagreements(
     return b.where(F.col(f"label_{first}") != F.col(f"label_{second}")).select(
         "description", "amount_sign", f"label_{first}", f"label_{second}", "rows"
     )
+
+
+def category_month_over_month(
+    spark: SparkSession,
+    tables_dir: str,
+    pack: str = "monthly",
+    exclude: Sequence[str] = (EXTERNAL_TRANSFER,),
+) -> DataFrame:
+    """Each category's monthly total next to the previous calendar month's, and the change.
+
+    The previous month is found by an equi-join on the shifted (year, month),
+    so a category missing in one month gives NULL rather than comparing with
+    an older month. Rows without a readable date are left out.
+    """
+    rules = R.load_pack(T.category_rules(spark, tables_dir), pack)
+    classified = classify_rows(parsed_raw(T.raw_postings(spark, tables_dir)).where(F.col("txn_date").isNotNull()), rules)
+    totals = monthly_totals(classified, exclude)
+    prev = totals.select(
+        "category",
+        F.when(F.col("month") == 12, F.col("year") + 1).otherwise(F.col("year")).cast("int").alias("year"),
+        F.when(F.col("month") == 12, F.lit(1)).otherwise(F.col("month") + 1).cast("int").alias("month"),
+        F.col("amount_sum").alias("prev_amount_sum"),
+    )
+    out = totals.join(prev, ["category", "year", "month"], "left")
+    return out.select(
+        "year",
+        "month",
+        "category",
+        "amount_sum",
+        "prev_amount_sum",
+        (F.col("amount_sum") - F.col("prev_amount_sum")).cast(X.MONEY_SUM).alias("change"),
+    )

@@ -207,3 +207,25 @@ def test_approximations_within_bounds(spark, sf001):
 
             exact_q = v[max(0, math.ceil(p * len(v)) - 1)]
             assert abs(est - exact_q) <= 0.02 * abs(exact_q) + 1e-9, (row["category"], p)
+
+
+def test_sessions_match_a_plain_sessionizer(spark, sf001):
+    fact = listening.listening_star(spark, sf001).fact.select("listener_id", "played_at_utc").collect()
+    by_listener = {}
+    for r in fact:
+        by_listener.setdefault(r["listener_id"], []).append(r["played_at_utc"])
+    want = Counter()
+    gap = dt.timedelta(minutes=30)
+    for lid, times in by_listener.items():
+        times.sort()
+        start, last, n = times[0], times[0], 1
+        for t in times[1:]:
+            if t - last >= gap:
+                want[(lid, start, last, n)] += 1
+                start, n = t, 0
+            last, n = t, n + 1
+        want[(lid, start, last, n)] += 1
+    got = Counter(
+        (r["listener_id"], r["first_played_at"], r["last_played_at"], r["plays"]) for r in listening.listening_sessions(spark, sf001).collect()
+    )
+    assert got == want
