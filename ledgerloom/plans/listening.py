@@ -16,12 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
 from ledgerloom.functions import expressions as X
 from ledgerloom.operators.keys import first_per_key, rows_with_new_keys
+from ledgerloom.operators.sequence import with_previous
 from ledgerloom.operators.topk import top_k
 from ledgerloom.session import new_run_folder
 from ledgerloom.sources import plays as PL
@@ -298,7 +299,11 @@ def orphan_fact_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def missed_play_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Spans where a full poll did not reach back to the previous poll of the same listener."""
+    """Spans where a full poll did not reach back to the previous poll of the same listener.
+
+    Each poll's predecessor comes from ``with_previous`` bucketed by poll day,
+    so a listener with a large share of all polls is not ordered in one task.
+    """
     payloads = T.play_payloads(spark, tables_dir)
     checks = validate_payloads(payloads).where((F.col("status") == "ok") & F.col("duplicate_of").isNull())
     items = PL.payload_items(payloads.join(checks.select("payload_id"), "payload_id", "left_semi"))
@@ -308,13 +313,8 @@ def missed_play_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.min("t").alias("earliest"), F.max("t").alias("latest"))
         .where(F.col("earliest").isNotNull())
     )
-    polls = checks.join(per_payload, "payload_id")
-    w = Window.partitionBy("listener_id").orderBy("fetched_at", "payload_id")
-    seq = polls.select(
-        "listener_id", "payload_id", "items", "earliest",
-        F.lag("payload_id").over(w).alias("prev_payload_id"),
-        F.lag("latest").over(w).alias("prev_latest"),
-    )
+    polls = checks.join(per_payload, "payload_id").select("listener_id", "payload_id", "fetched_at", "items", "earliest", "latest")
+    seq = with_previous(polls, ["listener_id"], ["fetched_at", "payload_id"], F.to_date("fetched_at"), ["payload_id", "latest"])
     gaps = seq.where(
         F.col("prev_payload_id").isNotNull() & (F.col("items") == POLL_LIMIT) & (F.col("earliest") > F.col("prev_latest"))
     )
