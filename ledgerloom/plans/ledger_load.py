@@ -340,15 +340,73 @@ def replay_days(tables: LedgerTables, files: DataFrame, rules: list[R.Rule]) ->
         run_incremental_load(tables, dated.where(F.col("landed_day") == F.lit(d["landed_day"])).drop("landed_day"), rules, d["ts"])
 
 
+def replay_days_at_once(tables: LedgerTables, files: DataFrame, rules: list[R.Rule]) -> None:
+    """The same tables as :func:`replay_days`, computed in one pass instead of one run per day.
+
+    Running the insert-only job day by day appends each new key on the
+    earliest landing day whose batch holds it (with that day's smallest
+    description and batch time). Curation then follows the marks: the first
+    run curates the stored rows at or after the starting mark plus its own
+    day, and every later day is curated exactly when its batch time is at or
+    after the mark the earlier runs left. Those marks are stepped through on
+    the driver over one summary row per day; the rows themselves are
+    classified and appended in one job per table, partitioned by load day.
+    """
+    R.check_pack(rules)
+    tables.ensure()
+    picked = S.discover(files).withColumn("landed_day", F.to_date("landed_at"))
+    days = picked.groupBy("landed_day").agg(F.max("landed_at").alias("ts")).orderBy("landed_day").collect()
+    if not days:
+        return
+    spark = tables.store.spark
+    day_ts = spark.createDataFrame([(d["landed_day"], d["ts"]) for d in days], "landed_day DATE, ts TIMESTAMP_NTZ")
+    lines = S.data_lines(picked.drop("landed_day")).withColumn("landed_day", F.to_date("landed_at")).persist()
+    tables.store.append("statement_rejects", P.rejects(picked.drop("landed_day"), lines))
+    per_day = (
+        S.complete_rows(lines)
+        .groupBy("landed_day", "account_id", "date", F.upper("description").alias("description_upper"), "amount")
+        .agg(F.min("description").alias("description"))
+    )
+    fresh = K.rows_with_new_keys(per_day, raw_keys(tables.raw()), RAW_KEY)
+    first = fresh.groupBy(*RAW_KEY).agg(F.min_by(F.struct("landed_day", "description"), F.col("landed_day")).alias("f"))
+    appended = (
+        first.select(*RAW_KEY, F.col("f.landed_day").alias("landed_day"), F.col("f.description").alias("description"))
+        .join(F.broadcast(day_ts), "landed_day")
+        .select(F.col("ts").alias("dwh_insert_date"), "account_id", "date", "description", "amount", "landed_day")
+        .checkpoint(eager=True)
+    )
+    lines.unpersist()
+    with_rows = {r["landed_day"] for r in appended.select("landed_day").distinct().collect()}
+    mark = current_mark(tables)
+    stored = curate(rows_to_curate(tables, mark), rules).checkpoint(eager=True)
+    latest_stored = stored.agg(F.max("dwh_insert_date")).collect()[0][0]
+    running = max(mark, latest_stored) if latest_stored is not None else mark
+    curated_days = []
+    for i, d in enumerate(days):
+        floor = mark if i == 0 else running
+        if d["landed_day"] in with_rows and d["ts"] >= floor:
+            curated_days.append(d["landed_day"])
+            running = max(running, d["ts"])
+    tables.append_raw(appended.drop("landed_day"))
+    fresh_curated = curate(
+        appended.where(F.col("landed_day").isin(curated_days)).drop("landed_day").withColumn("amount", F.col("amount").cast("string")),
+        rules,
+    )
+    tables.record_mark(mark, "started")
+    tables.append_curated(stored.unionByName(fresh_curated))
+    tables.record_mark(running, "done")
+
+
 def replay_ledger_batches(spark: SparkSession, tables_dir: str, pack: str = "incremental") -> DataFrame:
-    """Run the incremental job once per landing day of the statement files, oldest day first.
+    """The incremental job as if run once per landing day of the statement files, oldest day first.
 
-    Each day's batch time is the latest landing time of that day. Returns every
-    curated row appended over all runs.
+    Each day's batch time is the latest landing time of that day. The result
+    is computed in one pass that equals the day-by-day runs (see
+    :func:`replay_days_at_once`). Returns every curated row appended.
     """
     tables = LedgerTables.over(spark, tables_dir)
     rules = R.load_pack(T.category_rules(spark, tables_dir), pack)
-    replay_days(tables, T.statement_files(spark, tables_dir), rules)
+    replay_days_at_once(tables, T.statement_files(spark, tables_dir), rules)
     own = tables.curated_appended()
     return own.select(
         X.ntz_to_instant(X.parse_stamp_text("dwh_insert_date")).alias("dwh_insert_date"),

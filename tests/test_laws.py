@@ -229,3 +229,23 @@ def test_sessions_match_a_plain_sessionizer(spark, sf001):
         (r["listener_id"], r["first_played_at"], r["last_played_at"], r["plays"]) for r in listening.listening_sessions(spark, sf001).collect()
     )
     assert got == want
+
+
+def test_one_pass_replay_equals_day_by_day_runs(spark, sf0001):
+    files = T.statement_files(spark, sf0001)
+    rules = R.load_pack(T.category_rules(spark, sf0001), "incremental")
+    looped = ledger_load.LedgerTables.over(spark, sf0001)
+    ledger_load.replay_days(looped, files, rules)
+    once = ledger_load.LedgerTables.over(spark, sf0001)
+    ledger_load.replay_days_at_once(once, files, rules)
+
+    def raw(t):
+        return Counter(tuple(r) for r in t.raw_appended().select("dwh_insert_date", "account_id", "date", "description", "amount").collect())
+
+    def cur(t):
+        return Counter(tuple(r) for r in t.curated_appended().select(*ledger_load.CURATED_COLS).collect())
+
+    assert raw(once) == raw(looped)
+    assert cur(once) == cur(looped)
+    assert sum(cur(once).values()) > 0
+    assert once.recorded_mark() == looped.recorded_mark()
