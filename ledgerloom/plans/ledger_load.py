@@ -422,7 +422,7 @@ def read_curated_ledger(spark: SparkSession, tables_dir: str, export_path: str |
     """The curated ledger without repeated or incomplete rows, also exported as a spreadsheet-ready CSV."""
     cur = T.ledger_entries(spark, tables_dir)
     required = ["dwh_insert_date", "date", "description", "category", "amount"]
-    out = cur.na.drop(how="any", subset=required).distinct()
+    out = cur.na.drop(how="any", subset=required).distinct().checkpoint(eager=True)
     path = export_path or new_run_folder(spark, "read_curated_ledger") + "/export"
     export_csv(out, path)
     return out

@@ -238,7 +238,7 @@ def categorized_report(
     rollups = T.category_rollups(spark, tables_dir)
     general = R.load_rollup(rollups, "general_categories")
     needs = R.load_rollup(rollups, "needs_vs_wants")
-    report = categorize_batch(ledger_batch(lines, ts), rules, general, needs)
+    report = categorize_batch(ledger_batch(lines, ts), rules, general, needs).checkpoint(eager=True)
     cols = ["account_id", "date", "description", "bank_category", "amount", "category", "general_categories", "needs_vs_wants"]
     path = export_path or new_run_folder(spark, "categorized_report") + "/export"
     export_csv(report.select(X.stamp_text("dwh_insert_date").alias("dwh_insert_date"), *cols), path)
