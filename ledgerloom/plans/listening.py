@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T_
 
@@ -380,20 +380,44 @@ def replay_play_polls(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_
     )
 
 
-def listening_sessions(spark: SparkSession, tables_dir: str, gap: str = "30 minutes") -> DataFrame:
-    """Listening sessions per listener: plays no more than ``gap`` apart belong to one session.
+def listening_sessions(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Listening sessions per listener: plays less than ``gap_minutes`` apart belong to one session.
 
-    Built on Spark's ``session_window`` over the play instants of the fact
-    (each play once); sessions merge within each listener's sorted plays, so
-    no pairwise comparison is made.
+    A play starts a session when its predecessor (found with
+    ``with_previous`` per listener and day) is missing or at least the gap
+    earlier. Session numbers are running counts of those starts: counted
+    within each (listener, day) and offset by the starts of earlier days,
+    which are summed over one row per day. No task orders a whole listener.
     """
     fact = listening_star(spark, tables_dir).fact.where(F.col("played_at_utc").isNotNull())
-    timed = fact.select("listener_id", "song_id", "duration_ms", X.ntz_to_instant("played_at_utc").alias("played_at"))
-    sessions = timed.groupBy("listener_id", F.session_window("played_at", gap).alias("s")).agg(
+    day = F.to_date("played_at_utc")
+    order = ["played_at_utc", "unique_identifier"]
+    seq = with_previous(fact, ["listener_id"], order, day, ["played_at_utc"])
+    gap = F.lit(gap_minutes * 60 * 1_000_000)
+    starts = F.when(
+        F.col("prev_played_at_utc").isNull()
+        | (F.timestamp_diff("MICROSECOND", F.col("prev_played_at_utc"), F.col("played_at_utc")) >= gap),
+        F.lit(1),
+    ).otherwise(F.lit(0))
+    flagged = seq.withColumn("day", day).withColumn("starts", starts)
+    running = Window.partitionBy("listener_id", "day").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = flagged.withColumn("local_no", F.sum("starts").over(running))
+    per_day = flagged.groupBy("listener_id", "day").agg(F.sum("starts").alias("day_starts"))
+    before = Window.partitionBy("listener_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_day.select("listener_id", "day", F.coalesce(F.sum("day_starts").over(before), F.lit(0)).alias("offset"))
+    numbered = local.join(offsets, ["listener_id", "day"]).withColumn("session", F.col("local_no") + F.col("offset"))
+    sessions = numbered.groupBy("listener_id", "session").agg(
         F.count(F.lit(1)).alias("plays"),
         F.count_distinct("song_id").alias("songs"),
         (F.coalesce(F.sum("duration_ms"), F.lit(0)).cast("double") / F.lit(60000.0)).alias("minutes"),
-        F.min("played_at").alias("first_played_at"),
-        F.max("played_at").alias("last_played_at"),
+        F.min("played_at_utc").alias("first"),
+        F.max("played_at_utc").alias("last"),
+    )
+    return sessions.select(
+        "listener_id",
+        X.ntz_to_instant("first").alias("first_played_at"),
+        X.ntz_to_instant("last").alias("last_played_at"),
+        "plays",
+        "songs",
+        "minutes",
     )
-    return sessions.select("listener_id", "first_played_at", "last_played_at", "plays", "songs", "minutes")
