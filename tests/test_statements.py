@@ -14,7 +14,7 @@ import pytest
 
 from ledgerloom.plans import statements as P
 
-from oracle import assert_same_rows, rows_of_spark
+from sqlcompare import assert_same_rows, rows_of_spark
 
 CARD = "Transaction Date,Post Date,Description,Category,Type,Amount,Memo"
 CHECKING = "Details,Posting Date,Description,Amount,Type,Balance,Check or Slip #"
@@ -61,7 +61,7 @@ def picked(name):
     return "chase" in name or "Chase" in name or "stmt" in name
 
 
-def reference(tables_dir):
+def plain_reading(tables_dir):
     files = pq.read_table(os.path.join(tables_dir, "statement_files.parquet")).to_pylist()
     out = {"files": [], "lines": []}
     for f in files:
@@ -88,11 +88,11 @@ def reference(tables_dir):
 
 @pytest.fixture(scope="module")
 def ref(sf001):
-    return reference(sf001)
+    return plain_reading(sf001)
 
 
 def norm(rows):
-    from oracle import _norm
+    from sqlcompare import _norm
 
     return [tuple(_norm(x) for x in r) for r in rows]
 
