@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -19,14 +20,29 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._known: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def exists(self, name: str, schema: StructType) -> bool:
+        """True when the table's folder exists (a schema-only read lists it and reads no data)."""
+        if name in self._known:
+            return True
+        try:
+            self.spark.read.schema(schema).parquet(self.path(name))
+        except AnalysisException:
+            return False
+        self._known.add(name)
+        return True
+
     def ensure(self, name: str, schema: StructType, partition_by: Sequence[str] = ()) -> None:
         """Create the table if it is missing (appending nothing leaves an existing one unchanged)."""
+        if self.exists(name, schema):
+            return
         empty = self.spark.createDataFrame([], schema)
         self.append(name, empty, partition_by)
+        self._known.add(name)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
@@ -36,6 +52,7 @@ class TableStore:
         if partition_by:
             w = w.partitionBy(*partition_by)
         w.parquet(self.path(name))
+        self._known.add(name)
 
     def overwrite(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         w = df.write.mode("overwrite")
