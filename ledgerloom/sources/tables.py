@@ -29,10 +29,13 @@ def spread(df: DataFrame) -> DataFrame:
     a single task. Filters and column pruning still reach the scan below the
     round-robin repartition.
     """
-    n = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < n:
-        return df.repartition(n)
-    return df
+    try:
+        n = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without direct access to partitions (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(n) if parts < n else df
 
 
 def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
