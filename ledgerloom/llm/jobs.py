@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import packing, piece_bpe, token_store
+from ledgerloom.llm import packing, piece_bpe, simhash, token_store
 from ledgerloom.llm.byte_bpe import vocabulary_path
 from ledgerloom.session import new_run_folder
 from ledgerloom.sources.tables import read_table
@@ -27,3 +27,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Packs all documents into sequences of 2048 ids and gives each piece's place and a checksum of its ids."""
     pieces = packing.token_pieces(read_table(spark, tables_dir, "documents"), vocabulary_path(), end_id=0, capacity=2048)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=2048)
+
+
+def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's fingerprint over shingles of three words and its group of near copies, within three bits."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
