@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import packing, piece_bpe, simhash, token_store
+from ledgerloom.llm import packing, piece_bpe, simhash, token_store, toxicity
 from ledgerloom.llm.byte_bpe import vocabulary_path
 from ledgerloom.session import new_run_folder
 from ledgerloom.sources.tables import read_table
@@ -33,3 +33,11 @@ def simhash_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's fingerprint over shingles of three words and its group of near copies, within three bits."""
     found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"), shingle=3, distance=3)
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scores every document for toxicity, learned from the labels of all but the held-out quarter."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    chain = toxicity.train_on_labels(docs, read_table(spark, tables_dir, "labels"))
+    found = docs.select("doc_id", toxicity.held_out().alias("held_out"), toxicity.toxicity(chain).alias("t"))
+    return found.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.3).cast("int").alias("predicted"), "t.spans")
