@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import packing, piece_bpe, simhash, token_store, toxicity
+from ledgerloom.llm import exact_search, language, packing, piece_bpe, simhash, token_store, toxicity
 from ledgerloom.llm.byte_bpe import vocabulary_path
 from ledgerloom.session import new_run_folder
 from ledgerloom.sources.tables import read_table
@@ -41,3 +41,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     chain = toxicity.train_on_labels(docs, read_table(spark, tables_dir, "labels"))
     found = docs.select("doc_id", toxicity.held_out().alias("held_out"), toxicity.toxicity(chain).alias("t"))
     return found.select("doc_id", "held_out", "t.score", (F.col("t.score") >= 0.3).cast("int").alias("predicted"), "t.spans")
+
+
+def page_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every web page, from its text, markup, address and host; letter groups are learned from documents."""
+    model = language.fit_text_model(read_table(spark, tables_dir, "documents"))
+    return language.identify(language.page_parts(read_table(spark, tables_dir, "pages")), model, key="page_id")
+
+
+def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector the ten others with the highest inner product, in steps of 1/1024."""
+    vectors = exact_search.whole_vectors(read_table(spark, tables_dir, "embeddings"), 1024)
+    return exact_search.best_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
