@@ -25,12 +25,24 @@ BITS = 16
 UNKNOWN = "und"
 # Letter groups of one text depend on each other; a group counts for a fraction of its evidence.
 TRUST = 0.2
+# A text has no known language if even the best one explains it this much worse than evenly spread bytes do.
+UNSPOKEN = -10
+
+
+# Letters in lower case; every other ASCII character is a space.
+FOLD = np.array([b if b >= 0x80 else ord(chr(b).lower()) if chr(b).isalpha() else 0x20 for b in range(256)], dtype=np.uint8)
+NONE = 1 << BITS
 
 
 def letter_groups(data: np.ndarray, n: int) -> np.ndarray:
-    """A number of ``BITS`` bits for the four bytes that start at each of the first ``n`` positions."""
+    """A number of ``BITS`` bits for the four bytes that start at each of the first ``n`` positions, or ``NONE`` if two in a row are no letters."""
+    data = FOLD[data]
     four = np.ndarray(shape=(n,), dtype="<u4", buffer=data, strides=(1,))
-    return (four * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)
+    part = ((four * np.uint32(0x9E3779B1)) >> np.uint32(32 - BITS)).astype(np.int64)
+    blank = data == 0x20
+    gap = blank[:-1] & blank[1:]
+    part[gap[:n] | gap[1 : n + 1] | gap[2 : n + 2]] = NONE
+    return part
 
 
 @dataclass
@@ -50,20 +62,21 @@ def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang",
         for batch in batches:
             names = np.array(batch.column(0).to_pylist(), dtype=object)
             for name in sorted(set(names)):
-                total = np.zeros(1 << BITS, dtype=np.int64)
+                total = np.zeros(NONE, dtype=np.int64)
                 for data, offsets in text_slices(batch.column(1).filter(pa.array(names == name))):
-                    total += np.bincount(letter_groups(data, int(offsets[-1])), minlength=1 << BITS)
+                    total += np.bincount(letter_groups(data, int(offsets[-1])), minlength=NONE + 1)[:NONE]
                 used = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array([name] * len(used), pa.string()), pa.array(used), pa.array(total[used])], names=["lang", "part", "n"])
 
     rows = chosen.mapInArrow(counts, "lang string, part bigint, n bigint").groupBy("lang", "part").agg(F.sum("n").alias("n")).toArrow()
     lang = np.array(rows.column("lang").to_pylist(), dtype=object)
     languages = sorted(set(lang))
-    table = np.full((1 << BITS, len(languages)), 0.05)
+    table = np.full((NONE, len(languages)), 0.05)
     for i, name in enumerate(languages):
         own = lang == name
         table[rows.column("part").to_numpy()[own], i] += rows.column("n").to_numpy()[own]
-    return TextModel(languages, np.log(table / table.sum(axis=0, keepdims=True) * (1 << BITS)))
+    evidence = np.log(table / table.sum(axis=0, keepdims=True) * NONE)
+    return TextModel(languages, np.vstack([evidence, np.zeros(len(languages))]))
 
 
 def text_evidence(model: TextModel, text: str | Column) -> Column:
@@ -89,7 +102,7 @@ def text_evidence(model: TextModel, text: str | Column) -> Column:
 def identify(texts: DataFrame, model: TextModel, key: str = "doc_id", smoothing: float = 5.0) -> DataFrame:
     """(key, language, probability, text_language) for rows of key, text, declared and host.
 
-    The language is ``und`` if even the best one explains the text worse than
+    The language is ``und`` if even the best one explains the text far worse than
     evenly spread bytes do. Null declared languages and hosts add no evidence of
     their own; a text without words gets the likeliest language of its host.
     """
@@ -99,7 +112,7 @@ def identify(texts: DataFrame, model: TextModel, key: str = "doc_id", smoothing:
     parts = F.split(F.coalesce("host", F.lit("")), r"\.")
     levels = {"suffix": F.element_at(parts, -1), "site": F.array_join(F.slice(parts, -F.least(F.size(parts), F.lit(2)), 2), "."), "host": F.coalesce("host", F.lit(""))}
     read = texts.select(key, F.lower(F.substring("declared", 1, 2)).alias("declared"), *[v.alias(k) for k, v in levels.items()], text_evidence(model, "text").alias("e"))
-    read = stored(read.withColumn("best", F.array_position("e", F.array_max("e")).cast("int")).withColumn("spoken", F.array_max("e") >= 0), "languages")
+    read = stored(read.withColumn("best", F.array_position("e", F.array_max("e")).cast("int")).withColumn("spoken", F.array_max("e") >= UNSPOKEN), "languages")
 
     def tally(*by: str) -> DataFrame:
         """Per group the number of texts in each language."""
