@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import exact_search, language, packing, piece_bpe, simhash, token_store, toxicity
+from ledgerloom.llm import code_search, exact_search, language, packing, piece_bpe, simhash, token_store, toxicity, url_filter
 from ledgerloom.llm.byte_bpe import vocabulary_path
 from ledgerloom.session import new_run_folder
 from ledgerloom.sources.tables import read_table
 
+# Hosts and paths that are allowed or blocked whatever their addresses look like.
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
+
 
 def token_store_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as token ids, reads them back, and gives each document's place and a checksum of its ids."""
@@ -53,3 +62,14 @@ def exact_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For every hundredth vector the ten others with the highest inner product, in steps of 1/1024."""
     vectors = exact_search.whole_vectors(read_table(spark, tables_dir, "embeddings"), 1024)
     return exact_search.best_matches(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every hundredth vector the ten nearest others that the code index finds."""
+    vectors = read_table(spark, tables_dir, "embeddings")
+    return code_search.nearest(vectors, vectors.where(F.col("vec_id") % 100 == 0), 10)
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule."""
+    return url_filter.judge(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
