@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import code_search, exact_search, language, packing, piece_bpe, simhash, token_store, toxicity, url_filter
+from ledgerloom.llm import code_search, exact_search, language, packing, passages, piece_bpe, simhash, token_store, toxicity, url_filter
 from ledgerloom.llm.byte_bpe import vocabulary_path
 from ledgerloom.session import new_run_folder
 from ledgerloom.sources.tables import read_table
@@ -73,3 +73,9 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's address is allowed or blocked, and by which rule."""
     return url_filter.judge(read_table(spark, tables_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of each document without passages of 50 bytes and more that an earlier document has."""
+    found = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"), length=50)
+    return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
