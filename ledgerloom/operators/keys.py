@@ -1,9 +1,8 @@
 """Keyed operators for insert-only tables: first row per key, and rows whose key a target lacks.
 
-Stored tables grow with every load while a batch stays small, so the
-anti-join broadcasts the batch's keys when their count is under a checked
-bound: the stored table is then scanned once, map-side, and never shuffled.
-Above the bound the plan falls back to an ordinary shuffled join.
+Stored tables grow with every load while a batch stays small. The stored table is
+first reduced to the keys it shares with the batch, and only these meet the
+batch's rows; Spark picks each join's form by the measured sizes.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Batches with at most this many distinct keys are broadcast to the join.
-BROADCAST_KEYS = 2_000_000
-
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per non-NULL key: the row that comes first in ``order``.
@@ -33,27 +29,15 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return best.select("__row.*")
 
 
-def keys_present(
-    batch_keys: DataFrame, target_keys: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_KEYS
-) -> tuple[DataFrame, bool]:
-    """The distinct batch keys that also occur in the target, and whether they were small enough to broadcast.
+def keys_present(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct keys of ``target`` that the batch holds too."""
+    return target.select(*keys).join(batch.select(*keys).distinct(), list(keys), "left_semi").distinct()
+
+
+def rows_with_new_keys(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Batch rows whose key the target does not hold (NULL key parts never match and are dropped).
 
-    ``batch_keys`` is counted first; under ``broadcast_limit`` it is broadcast
-    and the target is only filtered by a hash lookup, never shuffled.
+    The batch is checkpointed first, as both joins read it: it is worked out once.
     """
-    distinct_batch = batch_keys.select(*keys).distinct()
-    small = distinct_batch.count() <= broadcast_limit
-    target = target_keys.select(*keys)
-    probe = F.broadcast(distinct_batch) if small else distinct_batch
-    return target.join(probe, list(keys), "left_semi").distinct(), small
-
-
-def rows_with_new_keys(
-    batch: DataFrame, target_keys: DataFrame, keys: Sequence[str], broadcast_limit: int = BROADCAST_KEYS
-) -> DataFrame:
-    """Batch rows whose key the target does not hold (NULL key parts never match and are dropped)."""
-    valid = batch
-    for k in keys:
-        valid = valid.where(F.col(k).isNotNull())
-    present, small = keys_present(valid, target_keys, keys, broadcast_limit)
-    return valid.join(F.broadcast(present) if small else present, list(keys), "left_anti")
+    valid = batch.dropna(subset=list(keys)).checkpoint()
+    return valid.join(keys_present(valid, target_keys, keys), list(keys), "left_anti")

@@ -29,9 +29,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LABEL = "UNCLASSIFIED"
-# Packs are configuration; a pack beyond this size is almost certainly data
-# passed by mistake, so it is refused rather than collected to the driver.
-MAX_PACK_RULES = 20_000
 CASE_CHUNK = 64
 
 
@@ -84,13 +81,10 @@ def rules_from_rows(rows) -> list[Rule]:
 
 
 def load_pack(rules_df: DataFrame, pack: str | None) -> list[Rule]:
-    """Read one pack (or every rule when ``pack`` is None) in priority order, with a size check."""
+    """Read one pack (or every rule when ``pack`` is None) in priority order. Packs are hand-written configuration."""
     df = rules_df if pack is None else rules_df.where(F.col("pack") == F.lit(pack))
     df = df.select("rule_id", "pack", "priority", "pattern", "sign", "excludes", "bank_category", "label")
-    rows = df.limit(MAX_PACK_RULES + 1).collect()
-    if len(rows) > MAX_PACK_RULES:
-        raise RulePackError(f"rule pack {pack!r} holds more than {MAX_PACK_RULES} rules")
-    return rules_from_rows(rows)
+    return rules_from_rows(df.collect())
 
 
 def check_pack(rules: list[Rule]) -> None:
@@ -284,11 +278,8 @@ def rollup_mapping(rollups_df: DataFrame, rollup: str) -> DataFrame:
     )
 
 
-def load_rollup(rollups_df: DataFrame, rollup: str, max_entries: int = MAX_PACK_RULES) -> dict[str, str]:
-    rows = rollup_mapping(rollups_df, rollup).limit(max_entries + 1).collect()
-    if len(rows) > max_entries:
-        raise RulePackError(f"rollup {rollup!r} holds more than {max_entries} entries")
-    return {r["category"]: r["target"] for r in rows}
+def load_rollup(rollups_df: DataFrame, rollup: str) -> dict[str, str]:
+    return {r["category"]: r["target"] for r in rollup_mapping(rollups_df, rollup).collect()}
 
 
 def rollup_column(category: Column, mapping: dict[str, str]) -> Column:

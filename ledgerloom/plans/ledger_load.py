@@ -38,7 +38,7 @@ from ledgerloom.functions import expressions as X
 from ledgerloom.operators import keys as K
 from ledgerloom.operators import rules as R
 from ledgerloom.plans import statements as P
-from ledgerloom.session import new_run_folder
+from ledgerloom.session import export_folder, new_run_folder
 from ledgerloom.sources import statements as S
 from ledgerloom.sources import tables as T
 from ledgerloom.sources.store import TableStore, export_csv
@@ -161,6 +161,9 @@ class LedgerTables:
         self.store.append("ledger_entries", out, ["load_date"])
 
 
+Rules = list[R.Rule] | Callable[[DataFrame], DataFrame]
+
+
 def raw_keys(raw: DataFrame) -> DataFrame:
     """Match keys of stored raw rows; stored amounts that do not parse match nothing."""
     return raw.select(
@@ -215,12 +218,12 @@ def rows_to_curate(tables: LedgerTables, mark: dt.datetime) -> DataFrame:
     return raw.exceptAll(cur).select(*RAW_COLS)
 
 
-def curate(rows: DataFrame, rules: list[R.Rule]) -> DataFrame:
+def curate(rows: DataFrame, rules: Rules) -> DataFrame:
     """Classify the curatable raw rows (date, description and a readable amount present)."""
     usable = rows.where(
         F.col("date").isNotNull() & F.col("description").isNotNull() & X.parse_amount("amount").isNotNull()
     ).withColumn("parsed_amount", X.parse_amount("amount"))
-    return R.classify(usable, rules, amount="parsed_amount")
+    return rules(usable) if callable(rules) else R.classify(usable, rules, amount="parsed_amount")
 
 
 def typed_curated(rows: DataFrame) -> DataFrame:
@@ -240,19 +243,30 @@ def append_new_raw(tables: LedgerTables, files: DataFrame, batch_ts: dt.datetime
     tables.ensure()
     picked = S.discover(files)
     lines = S.data_lines(picked).persist()
-    tables.store.append("statement_rejects", P.rejects(picked, lines))
+    tables.store.append_new("statement_rejects", P.rejects(picked, lines), P.REJECT_SCHEMA, ["file_id", "line_no", "reason"])
     batch = P.ledger_batch(lines, batch_ts)
     appended = new_transactions(batch, tables.raw()).checkpoint(eager=True)
     lines.unpersist()
+    if batch_ts < (mark := current_mark(tables)):
+        # Should this run stop before it has curated these rows, the next one goes back to them.
+        tables.record_mark(min(mark, batch_ts), "started")
     tables.append_raw(appended)
     return appended
 
 
-def curate_since_mark(tables: LedgerTables, rules: list[R.Rule]) -> DataFrame:
-    """Step 2: classify every raw row not yet curated and append it; returns the appended curated rows."""
+def curate_since_mark(tables: LedgerTables, rules: Rules, appended: DataFrame | None = None, mark: dt.datetime | None = None) -> DataFrame:
+    """Step 2: classify every raw row not yet curated and append it; returns the appended curated rows.
+
+    ``appended``: raw rows that this run added. They are curated even if their
+    stamp is before the mark, which is then given as it was before they were added.
+    """
     tables.ensure()
-    mark = current_mark(tables)
-    classified = curate(rows_to_curate(tables, mark), rules).checkpoint(eager=True)
+    mark = mark or current_mark(tables)
+    rows = rows_to_curate(tables, mark)
+    if appended is not None:
+        early = appended.where(F.col("dwh_insert_date") < X.ntz_literal(mark)).withColumn("amount", F.col("amount").cast("string"))
+        rows = rows.unionByName(early.select(*RAW_COLS))
+    classified = curate(rows, rules).checkpoint(eager=True)
     tables.record_mark(mark, "started")
     tables.append_curated(classified)
     latest = classified.agg(F.max("dwh_insert_date")).collect()[0][0]
@@ -261,12 +275,19 @@ def curate_since_mark(tables: LedgerTables, rules: list[R.Rule]) -> DataFrame:
 
 
 def run_incremental_load(
-    tables: LedgerTables, files: DataFrame, rules: list[R.Rule], batch_ts: dt.datetime
+    tables: LedgerTables, files: DataFrame, rules: Rules, batch_ts: dt.datetime
 ) -> DataFrame:
-    """Both steps; returns the curated rows appended by this run (typed)."""
-    R.check_pack(rules)
-    append_new_raw(tables, files, batch_ts)
-    return typed_curated(curate_since_mark(tables, rules))
+    """Both steps; returns the curated rows appended by this run (typed).
+
+    ``rules`` is a rule pack, or a function that takes the rows with their
+    ``parsed_amount`` and returns them with a ``category``.
+    """
+    if not callable(rules):
+        R.check_pack(rules)
+    tables.ensure()
+    mark = current_mark(tables)
+    appended = append_new_raw(tables, files, batch_ts)
+    return typed_curated(curate_since_mark(tables, rules, appended, mark))
 
 
 def load_batch_ts(tables: LedgerTables, files: DataFrame) -> dt.datetime:
@@ -345,11 +366,8 @@ def replay_days_at_once(tables: LedgerTables, files: DataFrame, rules: list[R.Ru
 
     Running the insert-only job day by day appends each new key on the
     earliest landing day whose batch holds it (with that day's smallest
-    description and batch time). Curation then follows the marks: the first
-    run curates the stored rows at or after the starting mark plus its own
-    day, and every later day is curated exactly when its batch time is at or
-    after the mark the earlier runs left. Those marks are stepped through on
-    the driver over one summary row per day; the rows themselves are
+    description and batch time), and each run curates what it appended. The
+    first run also curates the stored rows at or after the mark. So all rows are
     classified and appended in one job per table, partitioned by load day.
     """
     R.check_pack(rules)
@@ -361,7 +379,7 @@ def replay_days_at_once(tables: LedgerTables, files: DataFrame, rules: list[R.Ru
     spark = tables.store.spark
     day_ts = spark.createDataFrame([(d["landed_day"], d["ts"]) for d in days], "landed_day DATE, ts TIMESTAMP_NTZ")
     lines = S.data_lines(picked.drop("landed_day")).withColumn("landed_day", F.to_date("landed_at")).persist()
-    tables.store.append("statement_rejects", P.rejects(picked.drop("landed_day"), lines))
+    tables.store.append_new("statement_rejects", P.rejects(picked.drop("landed_day"), lines), P.REJECT_SCHEMA, ["file_id", "line_no", "reason"])
     per_day = (
         S.complete_rows(lines)
         .groupBy("landed_day", "account_id", "date", F.upper("description").alias("description_upper"), "amount")
@@ -371,30 +389,20 @@ def replay_days_at_once(tables: LedgerTables, files: DataFrame, rules: list[R.Ru
     first = fresh.groupBy(*RAW_KEY).agg(F.min_by(F.struct("landed_day", "description"), F.col("landed_day")).alias("f"))
     appended = (
         first.select(*RAW_KEY, F.col("f.landed_day").alias("landed_day"), F.col("f.description").alias("description"))
-        .join(F.broadcast(day_ts), "landed_day")
+        .join(day_ts, "landed_day")
         .select(F.col("ts").alias("dwh_insert_date"), "account_id", "date", "description", "amount", "landed_day")
         .checkpoint(eager=True)
     )
     lines.unpersist()
-    with_rows = {r["landed_day"] for r in appended.select("landed_day").distinct().collect()}
     mark = current_mark(tables)
     stored = curate(rows_to_curate(tables, mark), rules).checkpoint(eager=True)
-    latest_stored = stored.agg(F.max("dwh_insert_date")).collect()[0][0]
-    running = max(mark, latest_stored) if latest_stored is not None else mark
-    curated_days = []
-    for i, d in enumerate(days):
-        floor = mark if i == 0 else running
-        if d["landed_day"] in with_rows and d["ts"] >= floor:
-            curated_days.append(d["landed_day"])
-            running = max(running, d["ts"])
+    latest = max([mark, *[r[0] for df in (stored, appended) for r in df.agg(F.max("dwh_insert_date")).collect() if r[0]]])
+    first_ts = min(d["ts"] for d in days)
+    tables.record_mark(min(mark, first_ts), "started")
     tables.append_raw(appended.drop("landed_day"))
-    fresh_curated = curate(
-        appended.where(F.col("landed_day").isin(curated_days)).drop("landed_day").withColumn("amount", F.col("amount").cast("string")),
-        rules,
-    )
-    tables.record_mark(mark, "started")
+    fresh_curated = curate(appended.drop("landed_day").withColumn("amount", F.col("amount").cast("string")), rules)
     tables.append_curated(stored.unionByName(fresh_curated))
-    tables.record_mark(running, "done")
+    tables.record_mark(latest, "done")
 
 
 def replay_ledger_batches(spark: SparkSession, tables_dir: str, pack: str = "incremental") -> DataFrame:
@@ -423,7 +431,7 @@ def read_curated_ledger(spark: SparkSession, tables_dir: str, export_path: str |
     cur = T.ledger_entries(spark, tables_dir)
     required = ["dwh_insert_date", "date", "description", "category", "amount"]
     out = cur.na.drop(how="any", subset=required).distinct().checkpoint(eager=True)
-    path = export_path or new_run_folder(spark, "read_curated_ledger") + "/export"
+    path = export_path or export_folder(spark, "read_curated_ledger")
     export_csv(out, path)
     return out
 
@@ -431,14 +439,12 @@ def read_curated_ledger(spark: SparkSession, tables_dir: str, export_path: str |
 def statement_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per picked statement file: lines read, rejected, collapsed, already stored and newly added."""
     files = P.picked_files(spark, tables_dir)
-    lines = S.data_lines(files)
+    lines = S.data_lines(files).checkpoint()
     complete = S.complete_rows(lines).select(
         "file_id", "landed_at", "line_no", "account_id", "date", F.upper("description").alias("description_upper"), "amount"
     )
-    stored_keys, small = K.keys_present(complete, raw_keys(T.raw_postings(spark, tables_dir)), RAW_KEY)
-    flagged = complete.join(
-        (F.broadcast(stored_keys) if small else stored_keys).withColumn("stored", F.lit(True)), RAW_KEY, "left"
-    )
+    stored_keys = K.keys_present(complete, raw_keys(T.raw_postings(spark, tables_dir)), RAW_KEY)
+    flagged = complete.join(stored_keys.withColumn("stored", F.lit(True)), RAW_KEY, "left")
     fresh = flagged.where(F.col("stored").isNull())
     first = fresh.groupBy(*RAW_KEY).agg(F.min_by("file_id", F.struct("landed_at", "file_id", "line_no")).alias("file_id"))
     new_per_file = first.groupBy("file_id").agg(F.count(F.lit(1)).alias("new"))

@@ -67,7 +67,8 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
     first = (
         staged.where(F.col("digest").isNotNull())
         .groupBy("digest", "body_length")
-        .agg(F.min_by("payload_id", F.struct("fetched_at", "payload_id")).alias("first_id"))
+        .agg(F.min_by("payload_id", F.struct("fetched_at", "payload_id")).alias("first_id"), F.count(F.lit(1)).alias("copies"))
+        .where("copies > 1")
     )
     out = staged.join(first, ["digest", "body_length"], "left")
     return out.select(
@@ -245,9 +246,8 @@ def insert_star(tables: StarTables, payloads: DataFrame, zone: str = DEFAULT_ZON
     """
     tables.ensure()
     checks = validate_payloads(payloads)
-    tables.store.append(
-        "payload_quarantine", checks.where(F.col("status").isin("null_body", "malformed")).select("payload_id", "listener_id", "status")
-    )
+    broken = checks.where(F.col("status").isin("null_body", "malformed")).select("payload_id", "listener_id", "status")
+    tables.store.append_new("payload_quarantine", broken, QUARANTINE_SCHEMA, ["payload_id"])
     rows = PL.item_rows(PL.payload_items(payloads)).checkpoint(eager=True)
     new = new_star_rows(tables, star_frames(rows, zone))
     albums = new.albums.select(*ALBUM_COLS).checkpoint(eager=True)
@@ -349,11 +349,11 @@ def monthly_listening_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def approx_track_reach(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Per song: exact play count and a HyperLogLog++ estimate of distinct listeners."""
+def approx_track_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song: exact play count and a HyperLogLog estimate, near exact for few listeners, of distinct listeners."""
     fact = listening_star(spark, tables_dir).fact.where(F.col("song_id").isNotNull())
     return fact.groupBy("song_id").agg(
-        F.count(F.lit(1)).alias("plays"), F.approx_count_distinct("listener_id", rsd).cast("double").alias("listeners")
+        F.count(F.lit(1)).alias("plays"), F.hll_sketch_estimate(F.hll_sketch_agg("listener_id", F.lit(14))).cast("double").alias("listeners")
     )
 
 
@@ -363,7 +363,7 @@ def replay_play_polls(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_
     Loading insert-only in payload order means a key is inserted by the first
     payload holding it, with that payload's first copy; so the whole replay is
     one ``min_by`` per key, exact and without a per-payload loop. The result is
-    written once, partitioned by the inserting payload.
+    written once, with the inserting payload as a column.
     """
     star = listening_star(spark, tables_dir, zone)
     fact = star.fact.select(
@@ -371,9 +371,9 @@ def replay_play_polls(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_
         F.col("payload_id").alias("first_payload_id"),
     )
     store = TableStore(spark, new_run_folder(spark, "replay_play_polls"))
-    store.append("play_fact", fact, ["first_payload_id"])
-    store.append("album_dim", star.albums.select("payload_id", *ALBUM_COLS), ["payload_id"])
-    store.append("artist_dim", star.artists.select("payload_id", *ARTIST_COLS), ["payload_id"])
+    store.append("play_fact", fact)
+    store.append("album_dim", star.albums.select("payload_id", *ALBUM_COLS))
+    store.append("artist_dim", star.artists.select("payload_id", *ARTIST_COLS))
     return spark.read.parquet(store.path("play_fact")).select(
         "listener_id", "unique_identifier", "song_id", "popularity", "date_time_played", "album_id", "artist_id",
         F.col("first_payload_id").cast("bigint").alias("first_payload_id"),

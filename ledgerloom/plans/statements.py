@@ -17,7 +17,7 @@ from pyspark.sql import types as T_
 
 from ledgerloom.functions import expressions as X
 from ledgerloom.operators import rules as R
-from ledgerloom.session import new_run_folder
+from ledgerloom.session import export_folder
 from ledgerloom.sources import statements as S
 from ledgerloom.sources import tables as T
 from ledgerloom.sources.store import TableStore, export_csv
@@ -240,7 +240,7 @@ def categorized_report(
     needs = R.load_rollup(rollups, "needs_vs_wants")
     report = categorize_batch(ledger_batch(lines, ts), rules, general, needs).checkpoint(eager=True)
     cols = ["account_id", "date", "description", "bank_category", "amount", "category", "general_categories", "needs_vs_wants"]
-    path = export_path or new_run_folder(spark, "categorized_report") + "/export"
+    path = export_path or export_folder(spark, "categorized_report")
     export_csv(report.select(X.stamp_text("dwh_insert_date").alias("dwh_insert_date"), *cols), path)
     return report.select(X.ntz_to_instant("dwh_insert_date").alias("dwh_insert_date"), *cols)
 

@@ -41,8 +41,8 @@ class WordModel:
 
 
 def train(labelled: DataFrame) -> WordModel:
-    """Fit word weights from rows with ``description`` and ``category``."""
-    rows = labelled.where(F.col("description").isNotNull() & F.col("category").isNotNull())
+    """Fit word weights from rows with ``description`` and ``category``; unclassified rows teach nothing."""
+    rows = labelled.where(F.col("description").isNotNull() & (F.col("category") != R.DEFAULT_LABEL))
     tokens = rows.select("category", F.explode(words("description")).alias("word"))
     pair = tokens.groupBy("word", "category").agg(F.count(F.lit(1)).alias("n"))
     vocab = pair.select("word").distinct().count()
@@ -62,7 +62,7 @@ def suggest(model: WordModel, descriptions: DataFrame, key: str = "norm_descript
     toks = descriptions.select(key, words(key).alias("ws")).select(key, F.size("ws").alias("k"), F.explode("ws").alias("word"))
     hits = toks.join(model.weights, "word")
     per_cat = hits.groupBy(key, "category").agg(F.sum("w").alias("w"), F.max("k").alias("k"), F.count(F.lit(1)).alias("shared"))
-    scored = per_cat.join(F.broadcast(model.categories), "category").withColumn(
+    scored = per_cat.join(model.categories, "category").withColumn(
         "score", F.col("prior") + F.col("k") * F.col("miss") + F.col("w")
     )
     w = Window.partitionBy(key)
@@ -89,3 +89,25 @@ def suggest_categories(spark: SparkSession, tables_dir: str, pack: str = "increm
     return left.join(suggest(model, left), "norm_description", "left").select(
         "norm_description", "rows", "suggested_category", "confidence", "shared_words"
     )
+
+
+def suggest_categories_eval(spark: SparkSession, tables_dir: str, held_out_from: str = "2024-01-01 00:00:00") -> DataFrame:
+    """Per category, how well suggestions learned from earlier loads do on the rows loaded from ``held_out_from`` on."""
+    stamp = X.parse_stamp_text("dwh_insert_date")
+    rows = (
+        T.ledger_entries(spark, tables_dir)
+        .where(stamp.isNotNull() & F.col("description").isNotNull() & (F.col("category") != R.DEFAULT_LABEL))
+        .select("description", "category", (stamp >= F.lit(held_out_from).cast("timestamp_ntz")).alias("later"), X.norm_text("description").alias("norm_description"))
+    )
+    held = rows.where("later").groupBy("norm_description", "category").agg(F.count(F.lit(1)).alias("n"))
+    model = train(rows.where(~F.col("later")))
+    judged = held.join(suggest(model, held.select("norm_description").distinct()), "norm_description", "left")
+    stored = judged.groupBy("category").agg(F.sum("n").alias("held_out"), F.sum(F.when(F.col("suggested_category") == F.col("category"), F.col("n"))).alias("correct"))
+    given = judged.where(F.col("suggested_category").isNotNull()).groupBy(F.col("suggested_category").alias("category")).agg(F.sum("n").alias("suggested"))
+    counts = rows.select("category").distinct().join(stored, "category", "left").join(given, "category", "left").na.fill(0, ["held_out", "suggested", "correct"])
+    correct = F.col("correct").cast("double")
+    return counts.select(
+        "category", "held_out", "suggested", "correct",
+        (correct / F.nullif(F.col("held_out"), F.lit(0))).alias("accuracy"),
+        (correct / F.nullif(F.col("suggested"), F.lit(0))).alias("precision"),
+    )

@@ -50,3 +50,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def export_folder(spark: SparkSession, job: str) -> str:
+    """The one folder that every run of ``job`` exports to, so a new export replaces the old one."""
+    return f"{checkpoint_root(spark)}/exports/{job}"

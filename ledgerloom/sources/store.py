@@ -10,9 +10,11 @@ are no transactions, so every job is written to be rerun after a stop.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -47,6 +49,12 @@ class TableStore:
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))
 
+    def append_new(self, name: str, df: DataFrame, schema: StructType, keys: Sequence[str]) -> None:
+        """Append the rows whose keys (nulls equal nulls) the table lacks, so a repeated batch adds nothing."""
+        rows, stored = df.checkpoint(), self.read(name, schema).select(*[F.col(k).alias(f"__{k}") for k in keys])
+        same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+        self.append(name, rows.join(stored, same, "left_anti").checkpoint())
+
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         w = df.write.mode("append")
         if partition_by:
@@ -67,4 +75,4 @@ def export_csv(df: DataFrame, path: str) -> None:
     Part files are written in parallel (each with the header line), so an
     export never funnels the whole result through one task.
     """
-    df.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    df.write.mode("overwrite").option("header", True).option("escape", '"').options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False).csv(path)

@@ -21,37 +21,27 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table as a stream of its files, whether it is one file or a folder of part files.
 
-    A large table already arrives in many splits and is left alone; a table
-    stored as one small row group would otherwise be parsed and classified by
-    a single task. Filters and column pruning still reach the scan below the
-    round-robin repartition.
+    The schema comes from the stored table; it is never inferred by the stream.
     """
-    try:
-        n = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without direct access to partitions (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(n) if parts < n else df
-
-
-def read_spread(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, name))
+    reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(table_path(tables_dir, name) + "*")
 
 
 def raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored raw ledger with its load stamp as UTC wall clock (TIMESTAMP_NTZ)."""
-    df = read_spread(spark, tables_dir, "raw_postings")
+    df = read_table(spark, tables_dir, "raw_postings")
     stamp = X.as_utc_ntz(F.col("dwh_insert_date"), df.schema["dwh_insert_date"].dataType)
     return df.select(stamp.alias("dwh_insert_date"), "date", "description", "amount", "account_id")
 
 
 def ledger_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored curated ledger, every column as stored (stamp and amount as text)."""
-    return read_spread(spark, tables_dir, "ledger_entries").select(
+    return read_table(spark, tables_dir, "ledger_entries").select(
         "dwh_insert_date", "date", "description", "category", "amount", "account_id"
     )
 
@@ -65,12 +55,12 @@ def category_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def statement_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = read_spread(spark, tables_dir, "statement_files")
+    df = read_table(spark, tables_dir, "statement_files")
     landed = X.as_utc_ntz(F.col("landed_at"), df.schema["landed_at"].dataType)
     return df.select("file_id", "account_id", "file_name", landed.alias("landed_at"), "body")
 
 
 def play_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
-    df = read_spread(spark, tables_dir, "play_payloads")
+    df = read_table(spark, tables_dir, "play_payloads")
     fetched = X.as_utc_ntz(F.col("fetched_at"), df.schema["fetched_at"].dataType)
     return df.select("payload_id", "listener_id", fetched.alias("fetched_at"), "body")

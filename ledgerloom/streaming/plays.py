@@ -27,10 +27,7 @@ from ledgerloom.sources import tables as T
 def payload_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed payloads as a stream (schema taken from the stored table, never inferred)."""
     schema = T.read_table(spark, tables_dir, "play_payloads").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "play_payloads.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(tables_dir)
+    raw = T.table_stream(spark, tables_dir, "play_payloads", max_files_per_trigger)
     fetched = X.as_utc_ntz(F.col("fetched_at"), schema["fetched_at"].dataType)
     return raw.select("payload_id", "listener_id", fetched.alias("fetched_at"), "body")
 

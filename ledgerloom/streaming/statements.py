@@ -20,11 +20,7 @@ from ledgerloom.sources import tables as T
 
 def statement_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The landed statement files as a stream (schema taken from the stored table, never inferred)."""
-    schema = T.read_table(spark, tables_dir, "statement_files").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", "statement_files.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return T.table_stream(spark, tables_dir, "statement_files", max_files_per_trigger)
 
 
 def run_statement_stream(

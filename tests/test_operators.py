@@ -49,7 +49,6 @@ def test_rows_with_new_keys_and_top_k(spark):
     batch = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (4, "d")], "k BIGINT, s STRING")
     target = spark.createDataFrame([(1,), (1,), (3,)], "k BIGINT")
     assert sorted(r["k"] for r in rows_with_new_keys(batch, target, ["k"]).collect()) == [2, 4]
-    assert sorted(r["k"] for r in rows_with_new_keys(batch, target, ["k"], broadcast_limit=0).collect()) == [2, 4]
     df = spark.createDataFrame(rows(), SCHEMA).where("k is not null")
     ranked = top_k(df, ["k"], [F.col("t").desc(), F.col("id").asc()], 3).collect()
     by_key = {}
