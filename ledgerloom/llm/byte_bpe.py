@@ -57,7 +57,7 @@ class ByteBpe:
 
     def _encode(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Most chunks go to the library joined in one text, as one long call costs less than many short ones."""
-        plain = np.fromiter((0x20 < c[-1] < 0x7F and (c[0] > 0x20 or c[0] in b" \n") for c in chunks), dtype=bool, count=len(chunks))
+        plain = np.fromiter((0x20 < c[-1] < 0x7F and (0x20 < c[0] < 0x7F or c[0] in b" \n") for c in chunks), dtype=bool, count=len(chunks))
         joined, alone = [c for c, p in zip(chunks, plain) if p], [c for c, p in zip(chunks, plain) if not p]
         try:
             ids, counts = self._encode_joined(joined)
