@@ -9,14 +9,13 @@ mostly the same few, so the work is done on a dictionary of distinct ones:
 
 1. Triggers are dealt to buckets by their hash; those of one document only are
    dropped, and with them most of the text.
-2. Each remaining distinct phrase goes to its trigger's bucket once, with the
-   first document that has it. Ordering the strings of a bucket's dictionary
+2. The remaining phrases go to their triggers' buckets, which keep each distinct
+   one once, with the first document that has it. Ordering the strings of a bucket's dictionary
    brings equal ones together and gives the first document of each.
 3. Every document is told which of its strings an earlier one has.
 
-Equal copies meet within a task before they are sent, so a passage that a large
-part of all documents share costs one row per task. Strings are compared by
-their bucket and a 64-bit hash of all their bytes.
+Each document with a shared passage sends its phrases once, packed by bucket.
+Strings are compared by their bucket and a 64-bit hash of all their bytes.
 """
 
 from __future__ import annotations
@@ -35,29 +34,28 @@ SLICE = 2 << 20
 GRAM = 16
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 ASKS = "bucket int, docs binary, keys binary"
-PHRASES = "bucket int, docs binary, starts binary, strings binary, leads binary, bytes binary"
+PHRASES = "bucket int, docs binary, starts binary, strings binary, bytes binary"
 FOUND = "doc_id bigint, spans binary"
 
 
 @dataclass
 class Phrases:
-    """Per phrase its text's number, the start of its first string, how many strings it has, its trigger's place and hash."""
+    """Per phrase its text's number, the start of its first string, how many strings it has, and its trigger's hash."""
 
     text: np.ndarray
     start: np.ndarray
     strings: np.ndarray
-    trigger: np.ndarray
     key: np.ndarray
 
 
 def parse(data: np.ndarray, offsets: np.ndarray, length: int) -> Phrases:
-    """``data`` ends in eight spare bytes; starts and triggers are places in it."""
+    """``data`` ends in eight spare bytes; starts are places in it."""
     sizes = np.diff(offsets)
     count = np.maximum(sizes - length + 1, 0)
     n = int(offsets[-1])
     if not count.any():
         none = np.zeros(0, dtype=np.int64)
-        return Phrases(none, none, none, none, none.astype(np.uint64))
+        return Phrases(none, none, none, none.astype(np.uint64))
     eight = np.ndarray(shape=(n + 1,), dtype="<u8", buffer=data, strides=(1,))
     h = eight[: n - GRAM + 1] * _A
     h ^= h >> np.uint64(31)
@@ -84,8 +82,7 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int) -> Phrases:
     new[offsets[:-1][full]] = True
     start = np.flatnonzero(new & owned)
     end = np.flatnonzero(owned & np.append(new[1:] | ~owned[1:], True)) + 1
-    trigger = at[start]
-    return Phrases(np.searchsorted(offsets, start, side="right") - 1, start, end - start, trigger, h[trigger])
+    return Phrases(np.searchsorted(offsets, start, side="right") - 1, start, end - start, h[at[start]])
 
 
 def _rows(bucket: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
@@ -119,12 +116,12 @@ def shared_triggers(docs: DataFrame, length: int, buckets: int) -> DataFrame:
                 found = parse(data, offsets, length)
                 doc, key = ids[at + found.text], found.key
                 at += len(offsets) - 1
-                order = np.lexsort((doc, key >> np.uint64(32), key % np.uint64(buckets)))
+                # In order of document, as long runs of one number take little room on their way.
+                order = np.lexsort((key, doc, key % np.uint64(buckets)))
                 doc, part, bucket = doc[order], (key >> np.uint64(32)).astype(np.uint32)[order], (key % np.uint64(buckets)).astype(np.int64)[order]
-                same = np.zeros(len(doc), dtype=bool)
-                same[1:] = (part[1:] == part[:-1]) & (bucket[1:] == bucket[:-1])
-                again = same & np.append(False, doc[1:] == doc[:-1])
-                doc, part, bucket, same = doc[~again], part[~again], bucket[~again], same[~again]
+                new = np.ones(len(doc), dtype=bool)
+                new[1:] = (part[1:] != part[:-1]) | (doc[1:] != doc[:-1]) | (bucket[1:] != bucket[:-1])
+                doc, part, bucket = doc[new], part[new], bucket[new]
                 if len(doc):
                     yield _rows(bucket, [doc, part], ["bucket", "docs", "keys"])
 
@@ -154,13 +151,12 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, length: int, buckets: int)
                 own = [np.frombuffer(b"".join(k), dtype=np.uint32) for k in known[at : at + len(offsets) - 1]]
                 shared = np.repeat(np.arange(len(own), dtype=np.uint64), list(map(len, own))) << np.uint64(32) | np.concatenate(own)
                 kept = np.isin(found.text.astype(np.uint64) << np.uint64(32) | found.key >> np.uint64(32), shared)
-                text, start, strings, trigger, key = (x[kept] for x in (found.text, found.start, found.strings, found.trigger, found.key))
+                text, start, strings, key = (x[kept] for x in (found.text, found.start, found.strings, found.key))
                 doc = ids[at + text]
                 at += len(offsets) - 1
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
                 order = np.argsort(bucket, kind="stable")
                 start, strings, doc, text = start[order], strings[order], doc[order], text[order]
-                lead = (trigger[order] - start).astype(np.uint8)
                 # Bytes of the phrases, cut by bucket like everything else.
                 size = strings + length - 1
                 bucket = bucket[order]
@@ -168,12 +164,12 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, length: int, buckets: int)
                     continue
                 cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
                 flat, ends = data[ragged(start, size)], np.append(0, np.cumsum(size))
-                rows = _rows(bucket, [doc, start - offsets[text], strings.astype(np.uint32), lead], ["bucket", "docs", "starts", "strings", "leads"])
+                rows = _rows(bucket, [doc, (start - offsets[text]).astype(np.uint32), strings.astype(np.uint16)], ["bucket", "docs", "starts", "strings"])
                 yield rows.append_column("bytes", pa.array([flat[ends[a] : ends[b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
 
     def order_strings(table: pa.Table) -> pa.Table:
-        doc, start = _join(table.column("docs"), np.int64), _join(table.column("starts"), np.int64)
-        strings = _join(table.column("strings"), np.uint32).astype(np.int64)
+        doc, start = _join(table.column("docs"), np.int64), _join(table.column("starts"), np.uint32).astype(np.int64)
+        strings = _join(table.column("strings"), np.uint16).astype(np.int64)
         data = np.frombuffer(b"".join([*table.column("bytes").to_pylist(), bytes(8)]), dtype=np.uint8)
         size = strings + length - 1
         at = np.cumsum(size) - size
@@ -212,10 +208,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut
     that also start in a document with a smaller doc_id.
 
     It is binary, as a passage may end within a character. Null texts count
-    as empty. Repeats within one document stay. ``length`` is at least 24.
+    as empty. Repeats within one document stay. ``length`` is 24 to 10,000.
     """
-    if length < 24:
-        raise ValueError("passages have at least 24 bytes")
+    if not 24 <= length <= 10_000:
+        raise ValueError("passages have 24 to 10,000 bytes")
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
