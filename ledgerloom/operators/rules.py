@@ -269,6 +269,14 @@ def classify(
     return staged.withColumn(out, label).drop(tmp)
 
 
+def worked_out_once(df: DataFrame, *names: str) -> DataFrame:
+    """``df`` with the named columns last, so that a later filter on them doesn't repeat their ``CASE``.
+
+    Spark copies a computed column into filters above it, but not through a generator.
+    """
+    return df.select(*[c for c in df.columns if c not in names], F.inline(F.array(F.struct(*names))))
+
+
 def rollup_mapping(rollups_df: DataFrame, rollup: str) -> DataFrame:
     """``category -> target`` for one rollup, the lowest position winning for a repeated category."""
     return (

@@ -28,7 +28,7 @@ Each table is read as its stored base (the tables folder) plus everything a
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,10 +82,19 @@ CURATED_COLS = ["dwh_insert_date", "date", "description", "category", "amount",
 class LedgerTables:
     """The raw and curated ledgers: optional stored bases plus the rows this store appends."""
 
-    def __init__(self, store: TableStore, raw_base: DataFrame | None = None, curated_base: DataFrame | None = None):
+    def __init__(
+        self,
+        store: TableStore,
+        raw_base: DataFrame | None = None,
+        curated_base: DataFrame | None = None,
+        extra: Sequence[T_.StructField] = (),
+    ):
+        """``extra``: columns that the caller's transformation adds to the curated rows."""
         self.store = store
         self.raw_base = raw_base
         self.curated_base = curated_base
+        self.extra = [f.name for f in extra]
+        self.curated_schema = T_.StructType([*CURATED_SCHEMA.fields, *extra])
 
     @classmethod
     def over(cls, spark: SparkSession, tables_dir: str, root: str | None = None) -> "LedgerTables":
@@ -97,7 +106,7 @@ class LedgerTables:
 
     def ensure(self) -> None:
         self.store.ensure("raw_postings", RAW_SCHEMA, ["load_date"])
-        self.store.ensure("ledger_entries", CURATED_SCHEMA, ["load_date"])
+        self.store.ensure("ledger_entries", self.curated_schema, ["load_date"])
         self.store.ensure("statement_rejects", P.REJECT_SCHEMA)
         self.store.ensure("curation_marks", MARK_SCHEMA)
 
@@ -116,7 +125,7 @@ class LedgerTables:
         return self.store.read("raw_postings", RAW_SCHEMA)
 
     def curated_appended(self) -> DataFrame:
-        return self.store.read("ledger_entries", CURATED_SCHEMA)
+        return self.store.read("ledger_entries", self.curated_schema)
 
     def raw(self) -> DataFrame:
         own = self.raw_appended().select(*RAW_COLS)
@@ -157,6 +166,7 @@ class LedgerTables:
             "amount",
             "account_id",
             F.to_date("dwh_insert_date").alias("load_date"),
+            *self.extra,
         )
         self.store.append("ledger_entries", out, ["load_date"])
 
@@ -219,14 +229,14 @@ def rows_to_curate(tables: LedgerTables, mark: dt.datetime) -> DataFrame:
 
 
 def curate(rows: DataFrame, rules: Rules) -> DataFrame:
-    """Classify the curatable raw rows (date, description and a readable amount present)."""
-    usable = rows.where(
-        F.col("date").isNotNull() & F.col("description").isNotNull() & X.parse_amount("amount").isNotNull()
-    ).withColumn("parsed_amount", X.parse_amount("amount"))
-    return rules(usable) if callable(rules) else R.classify(usable, rules, amount="parsed_amount")
+    """Classify raw rows: by a pack those with date, description and a readable amount, or as the caller's function does."""
+    parsed = rows.withColumn("parsed_amount", X.parse_amount("amount"))
+    if callable(rules):
+        return rules(parsed)
+    return R.classify(parsed.dropna(subset=["date", "description", "parsed_amount"]), rules, amount="parsed_amount")
 
 
-def typed_curated(rows: DataFrame) -> DataFrame:
+def typed_curated(rows: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Curated rows as the job returns them: stamp as TIMESTAMP, amount parsed."""
     return rows.select(
         X.ntz_to_instant("dwh_insert_date").alias("dwh_insert_date"),
@@ -235,6 +245,7 @@ def typed_curated(rows: DataFrame) -> DataFrame:
         "description",
         "category",
         F.col("parsed_amount").alias("amount"),
+        *extra,
     )
 
 
@@ -279,15 +290,15 @@ def run_incremental_load(
 ) -> DataFrame:
     """Both steps; returns the curated rows appended by this run (typed).
 
-    ``rules`` is a rule pack, or a function that takes the rows with their
-    ``parsed_amount`` and returns them with a ``category``.
+    ``rules`` is a rule pack, or a function that takes the raw rows with their
+    ``parsed_amount`` and returns those to curate with a ``category``.
     """
     if not callable(rules):
         R.check_pack(rules)
     tables.ensure()
     mark = current_mark(tables)
     appended = append_new_raw(tables, files, batch_ts)
-    return typed_curated(curate_since_mark(tables, rules, appended, mark))
+    return typed_curated(curate_since_mark(tables, rules, appended, mark), tables.extra)
 
 
 def load_batch_ts(tables: LedgerTables, files: DataFrame) -> dt.datetime:
@@ -353,6 +364,62 @@ def curated_table(tables: LedgerTables) -> DataFrame:
     return typed_curated(cur)
 
 
+def ledger_from_downloads(
+    spark: SparkSession, tables_dir: str, files: DataFrame, pack: str = "incremental", export_path: str | None = None
+) -> DataFrame:
+    """Loads new transactions of ``files`` into the stored ledgers and publishes the whole curated ledger.
+
+    Returns the published rows, equal ones once. The same rows are exported as a
+    spreadsheet-ready CSV (stamp as text), replacing the previous export.
+    """
+    tables = LedgerTables.over(spark, tables_dir)
+    rules = R.load_pack(T.category_rules(spark, tables_dir), pack)
+    run_incremental_load(tables, files, rules, load_batch_ts(tables, S.discover(files)))
+    out = curated_table(tables).dropna(subset=["category"]).distinct().checkpoint()
+    text = out.withColumn("dwh_insert_date", X.stamp_text(X.instant_to_utc_ntz("dwh_insert_date")))
+    export_csv(text, export_path or export_folder(spark, "ledger_from_downloads"))
+    return out
+
+
+def reconcile_curated_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per load stamp: raw rows that the curated ledger lacks, and curated rows without a raw one.
+
+    Copies are counted, so of three raw and two curated copies one is missing.
+    Missing rows after the curated mark are ``waiting``, those at it come from an
+    ``interrupted`` load, and those before it are ``lost``. Rows without a
+    description or readable amount are left out of both tables.
+    """
+    curated = T.ledger_entries(spark, tables_dir)
+    mark = X.ntz_literal(high_water_mark(curated))
+    curated = curated.withColumn("dwh_insert_date", X.parse_stamp_text("dwh_insert_date"))
+
+    def side(rows: DataFrame, raw: int) -> DataFrame:
+        amount = X.parse_amount("amount").alias("amount")
+        kept = rows.select("dwh_insert_date", "account_id", "date", "description", amount, F.lit(raw).alias("raw"))
+        return kept.dropna(subset=["description", "amount"])
+
+    copies = (
+        side(T.raw_postings(spark, tables_dir), 1)
+        .unionByName(side(curated, 0))
+        .groupBy(*CURATED_MATCH)
+        .agg(F.count_if(F.col("raw") == 1).alias("r"), F.count_if(F.col("raw") == 0).alias("c"))
+    )
+    none = F.lit(0).cast("bigint")
+    loads = copies.groupBy("dwh_insert_date").agg(
+        F.sum("r").alias("raw_rows"),
+        F.sum("c").alias("curated_rows"),
+        F.sum(F.greatest(F.col("r") - F.col("c"), none)).alias("missing"),
+        F.sum(F.greatest(F.col("c") - F.col("r"), none)).alias("surplus"),
+    )
+    status = (
+        F.when(F.col("missing") == 0, "complete")
+        .when(F.col("dwh_insert_date") > mark, "waiting")
+        .when(F.col("dwh_insert_date") == mark, "interrupted")
+        .otherwise("lost")
+    )
+    return loads.withColumn("status", status).withColumn("dwh_insert_date", X.ntz_to_instant("dwh_insert_date"))
+
+
 def replay_days(tables: LedgerTables, files: DataFrame, rules: list[R.Rule]) -> None:
     """One incremental run per calendar day of ``landed_at``, oldest first, stamped with that day's latest landing."""
     dated = files.withColumn("landed_day", F.to_date("landed_at"))

@@ -282,7 +282,7 @@ def reclassify_history(spark: SparkSession, tables_dir: str, pack: str = "increm
         & F.col("category").isNotNull()
         & F.col("amount").isNotNull()
     )
-    out = R.classify(cur, rules, out="new_category")
+    out = R.worked_out_once(R.classify(cur, rules, out="new_category"), "new_category")
     return out.where(F.col("new_category") != F.col("category"))
 
 
@@ -305,7 +305,8 @@ def pack_disagreements(
     )
     a = R.classify(groups, rules_a, amount="amount_sign", out=f"label_{first}")
     b = R.classify(a, rules_b, amount="amount_sign", out=f"label_{second}")
-    return b.where(F.col(f"label_{first}") != F.col(f"label_{second}")).select(
+    labelled = R.worked_out_once(b, f"label_{first}", f"label_{second}")
+    return labelled.where(F.col(f"label_{first}") != F.col(f"label_{second}")).select(
         "description", "amount_sign", f"label_{first}", f"label_{second}", "rows"
     )
 

@@ -50,6 +50,12 @@ def category_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_rules")
 
 
+def rule_pack_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every rule pack, ``valid_from`` as UTC wall clock."""
+    df = read_table(spark, tables_dir, "rule_pack_versions")
+    return df.withColumn("valid_from", X.as_utc_ntz(F.col("valid_from"), df.schema["valid_from"].dataType))
+
+
 def category_rollups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "category_rollups")
 

@@ -53,3 +53,9 @@ def test_parsing_and_classification_stay_out_of_python(spark, sf001):
     for df in (spending.classify_transactions(spark, sf001), listening.flatten_plays(spark, sf001)):
         plan = plan_of(df)
         assert not any(n in plan for n in PYTHON_NODES)
+
+
+def test_filters_on_labels_do_not_classify_again(spark, sf001):
+    for df in (spending.reclassify_history(spark, sf001), spending.pack_disagreements(spark, sf001)):
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        assert not any("CASE WHEN" in line for line in plan.splitlines() if line.lstrip(" +-:").startswith("Filter"))
