@@ -11,6 +11,7 @@ together they give the document's score, and the likely ones its spans.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -107,8 +108,10 @@ def labelled_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, apart:
     """Whether each distinct word counts as toxic within toxic documents. ``apart`` marks the documents given."""
     if not toxic.any() or toxic.all():
         return np.zeros(len(features), dtype=bool)
+    # Repeats of a word in a document go first, as each word has several features.
+    held = np.unique(doc * len(features) + word)
     n = int(features.max()) + 1
-    pairs = np.unique(np.concatenate([doc * n + features[word, k] for k in range(FEATURES)]))
+    pairs = np.unique((held // len(features) * n)[:, None] + features[held % len(features)])
     feature, bad = pairs % n, toxic[pairs // n]
     a, b = np.bincount(feature[bad], minlength=n), np.bincount(feature[~bad], minlength=n)
     share, n = max(toxic[apart].mean(), 1e-3), np.maximum(a + b, 1)
@@ -234,10 +237,25 @@ class Scorer:
 
 
 def train(docs: DataFrame, toxic: str = "toxic", sample: int = 8000, longest: int = 50_000) -> Chain:
-    """Fits the chain on at most ``sample`` labelled documents of at most ``longest`` characters, picked by a hash of doc_id."""
+    """Fits the chain on at most ``sample`` labelled documents of at most ``longest`` characters, picked by a hash of doc_id.
+
+    One task fits it, so that only the weights come to the driver.
+    """
     known = docs.where(F.col(toxic).isNotNull() & (F.length("text") <= longest)).select("text", F.col(toxic).cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h"))
-    rows = known.orderBy("h").limit(sample).toArrow()
-    return fit(rows.column("text").combine_chunks() if len(rows) else pa.array([], pa.string()), rows.column("toxic").to_numpy() == 1) if len(rows) else fit(pa.array([""]), np.array([False]))
+
+    def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+        if len(rows):
+            chain = fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy() == 1)
+            parts = {"features": chain.features, "weights": chain.weights, "first": chain.first, "step": chain.step}
+            yield pa.RecordBatch.from_pydict({name: [part.tobytes()] for name, part in parts.items()})
+
+    picked = known.orderBy("h").limit(sample).select("text", "toxic").coalesce(1)
+    found = picked.mapInArrow(fit_all, "features binary, weights binary, first binary, step binary").collect()
+    if not found:
+        return fit(pa.array([""]), np.array([False]))
+    features, weights, first, step = found[0]
+    return Chain(np.frombuffer(features, np.int64), np.frombuffer(weights), np.frombuffer(first), np.frombuffer(step).reshape(2, 2))
 
 
 def toxicity(chain: Chain, text: str = "text") -> Column:
