@@ -5,9 +5,11 @@ of them whose signs lose little (iterative quantization); the signs are a
 vector's code. Codes are cut into pieces of 16 bits, and each piece is indexed.
 If two codes differ in at most r bits, one of their m pieces differs in at most
 r / m, so looking up the near values of every piece finds every code within r.
-Those are ranked by the true distance of the vectors. The radius of a query is
-set so that a few hundred vectors are expected within it, whatever the size of
-the table, and widened for queries that find too few.
+Those are ranked by the true distance of the vectors. The radius of a query
+starts where a few hundred vectors are expected within it. How much wider it has
+to be depends on the table: some queries are compared with every vector, and the
+radius grows until it holds nearly all of their true neighbours. It is widened
+further for queries that find too few.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from ledgerloom.llm.exact_search import QUERY_BLOCK, as_matrix
 
 SAMPLE = 20_000
 ROTATIONS = 4
-EXPECTED = 500  # Vectors that should lie within a query's radius.
+EXPECTED = 500  # Vectors that should lie within a query's radius at least.
+TRIED = 256  # Queries that are compared with every vector.
+HELD = 0.97  # Share of their true neighbours that the radius must hold.
 PIECE = 16
 ROWS = 4096
 
@@ -105,13 +109,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
         sample = as_matrix(table.orderBy(F.xxhash64("vec_id")).limit(SAMPLE).toArrow().column("v").combine_chunks(), width)[0]
         codes = learn_codes(sample)
         own = queries.where(F.size("v") == width)
+        wider = _missing_radius(table, total, codes, codes.of(sample), own, k)
         blocks = -(-rows // QUERY_BLOCK)
         if blocks > 1:
             own = own.withColumn("block", F.ntile(blocks).over(Window.orderBy("vec_id"))).checkpoint()
         for block in range(1, blocks + 1):
             chosen = (own.where(F.col("block") == block) if blocks > 1 else own).toArrow()
             ids, values = chosen.column("vec_id").to_numpy(), as_matrix(chosen.column("v").combine_chunks(), width)[0]
-            parts.append(_search(table, total, codes, codes.of(sample), ids, values, k))
+            parts.append(_search(table, total, codes, codes.of(sample), wider, ids, values, k))
     if not parts:
         return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score double")
     found = parts[0]
@@ -120,10 +125,48 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
     return found
 
 
-def _search(table: DataFrame, total: int, codes: Codes, sample: np.ndarray, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
-    own, bits = codes.of(queries), codes.turns.shape[1]
+def first_radius(own: np.ndarray, sample: np.ndarray, total: int) -> np.ndarray:
+    """Per query code the radius within which ``EXPECTED`` of all vectors should lie, going by the sample's codes."""
     place = min(len(sample) - 1, max(5, EXPECTED * len(sample) // total))
-    radius = np.concatenate([np.partition(distances(own[i : i + 64], sample), place, axis=1)[:, place] for i in range(0, len(own), 64)]).astype(np.int64)
+    return np.concatenate([np.partition(distances(own[i : i + 64], sample), place, axis=1)[:, place] for i in range(0, len(own), 64)]).astype(np.int64)
+
+
+def _missing_radius(table: DataFrame, total: int, codes: Codes, sample: np.ndarray, queries: DataFrame, k: int) -> int:
+    """By how many bits the first radius must grow to hold the share ``HELD`` of the true neighbours of some queries."""
+    width = codes.turns.shape[0]
+    # Equal queries count once, as copies find each other at any radius.
+    tried = queries.groupBy("v").agg(F.min("vec_id").alias("vec_id")).orderBy(F.xxhash64("vec_id")).limit(TRIED).toArrow()
+    ids, values = tried.column("vec_id").to_numpy(), as_matrix(tried.column("v").combine_chunks(), width)[0]
+    own = codes.of(values)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest vectors of a task, with their codes' distance."""
+        far, bits = np.full((len(ids), k), np.inf), np.zeros((len(ids), k), dtype=np.int16)
+        for batch in batches:
+            vectors, fit = as_matrix(batch.column(1), width)
+            numbers = batch.column(0).to_numpy()[fit]
+            for at in range(0, len(vectors), ROWS):
+                v = vectors[at : at + ROWS]
+                found = (values**2).sum(axis=1)[:, None] - 2 * values @ v.T + (v**2).sum(axis=1)
+                found[ids[:, None] == numbers[None, at : at + ROWS]] = np.inf
+                far, bits = np.hstack([far, found]), np.hstack([bits, distances(own, codes.of(v))])
+                best = np.argpartition(far, k - 1, axis=1)[:, :k]
+                far, bits = np.take_along_axis(far, best, axis=1), np.take_along_axis(bits, best, axis=1)
+        q, at = np.nonzero(np.isfinite(far))
+        yield pa.RecordBatch.from_arrays([pa.array(q), pa.array(far[q, at]), pa.array(bits[q, at].astype(np.int64))], names=["q", "far", "bits"])
+
+    found = table.mapInArrow(compare, "q bigint, far double, bits bigint")
+    rank = F.row_number().over(Window.partitionBy("q").orderBy("far", "bits"))
+    rows = found.withColumn("rank", rank).where(F.col("rank") <= k).select("q", "bits").toArrow()
+    if not len(rows):
+        return 0
+    missing = rows.column("bits").to_numpy() - first_radius(own, sample, total)[rows.column("q").to_numpy()]
+    return max(0, int(np.quantile(missing, HELD, method="higher")))
+
+
+def _search(table: DataFrame, total: int, codes: Codes, sample: np.ndarray, wider: int, ids: np.ndarray, queries: np.ndarray, k: int) -> DataFrame:
+    own, bits = codes.of(queries), codes.turns.shape[1]
+    radius = np.minimum(bits, first_radius(own, sample, total) + wider)
     done = []
     left = np.arange(len(ids))
     while len(left):

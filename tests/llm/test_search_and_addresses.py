@@ -50,6 +50,16 @@ def test_code_search_finds_nearly_all_neighbours(vectors):
     assert code_search.nearest(table.where("vec_id < 0"), table.where("vec_id < 0"), 10).count() == 0
 
 
+def test_radius_grows_until_it_holds_the_neighbours(spark, monkeypatch):
+    # A first radius for 20 of 4,000 vectors is as tight as one for 500 of 100,000.
+    monkeypatch.setattr(code_search, "EXPECTED", 20)
+    values = np.random.default_rng(8).normal(size=(4000, 64))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(values)], "vec_id bigint, embedding array<double>").repartition(4)
+    found = {(r["query_id"], r["vec_id"]) for r in code_search.nearest(table, table.where("vec_id % 40 = 0"), 10).collect()}
+    best = {(q, int(i)) for q in range(0, 4000, 40) for i in np.argsort(((values - values[q]) ** 2).sum(axis=1))[1:11]}
+    assert len(found & best) >= 0.93 * len(best)
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (7, 7), (None, 3)]
     rows = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
