@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -37,17 +38,20 @@ CUT = _cuts()
 
 
 class ByteBpe:
-    """Encodes like ``Tokenizer.encode(text, add_special_tokens=False)``, with special tokens' strings as ordinary text.
+    """Encodes like ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     This kind of vocabulary never merges across the start of a run of white
     space, so a text's ids are those of its chunks in a row. Distinct chunks are
-    encoded by the library.
+    encoded by the library. The string of an added token, such as
+    ``<|endoftext|>``, is a chunk of its own and has that token's id.
     """
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = {token.content.encode(): i for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        # The longest of the tokens that start at a place counts.
+        self.find_added = re.compile(b"|".join(map(re.escape, sorted(self.added, key=len, reverse=True))) or b"(?!)")
         # In this alphabet a token's string has one character for each of its bytes.
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
@@ -83,10 +87,24 @@ class ByteBpe:
         counts = np.diff(last, prepend=0)
         return np.delete(ids, (last - counts)[bare == 1]), counts - bare
 
+    def _part_added(self, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The chunks' starts and their numbers before each text, with every added token's string as one chunk."""
+        raw = data.tobytes()
+        if not self.find_added.search(raw):
+            return starts, before
+        spans = np.array([m.span() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist()) for m in self.find_added.finditer(raw, a, b)], dtype=np.int64).reshape(-1, 2)
+        mark = np.zeros(len(data), dtype=bool)
+        mark[starts] = True
+        mark[ragged(spans[:, 0], spans[:, 1] - spans[:, 0])] = False
+        mark[spans] = True
+        mark[offsets[-1] :] = False
+        starts = np.flatnonzero(mark)
+        return starts, np.searchsorted(starts, offsets)
+
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of consecutive runs of texts, ``end_id`` after each text, and where each text's ids start and the last ones end."""
         for data, offsets in text_slices(column):
-            starts, before = chunk_bounds(data, offsets, CUT)
+            starts, before = self._part_added(data, offsets, *chunk_bounds(data, offsets, CUT))
             ids, counts = self.table.look_up(data, starts, np.append(starts[1:], offsets[-1]))
             total = np.concatenate([[0], np.cumsum(counts)])[before]
             yield np.insert(ids, total[1:], np.uint32(end_id)).astype("<u4", copy=False), total + np.arange(len(total))

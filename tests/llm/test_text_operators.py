@@ -40,9 +40,10 @@ def random_texts(n=1500):
 
 
 def test_byte_ids_equal_the_library():
-    texts = random_texts() + [t or "" for t in TEXTS]
+    # The string of an added token next to words, white space, marks and itself, and halves of it in two texts.
+    added = ["a <|endoftext|> b", "a<|endoftext|>b", "<|endoftext|><|endoftext|>", "é  <|endoftext|>\n\n 's", "!<|endoftext|>!", "<<|endoftext|>>", "x <|endof", "text|> y", "<|endoftext|>", ""]
+    texts = random_texts() + [t or "" for t in TEXTS] + added
     library = Tokenizer.from_file(vocabulary_path())
-    library.encode_special_tokens = True
     expected = [x.ids + [7] for x in library.encode_batch(texts, add_special_tokens=False)]
     found = []
     for ids, bounds in ByteBpe(vocabulary_path()).encode(pa.array(texts), 7):
@@ -70,7 +71,6 @@ def test_store_gives_back_every_id_in_order(spark, docs, no_docs):
     path = new_run_folder(spark, "store-test")
     token_store.write_store(docs, path, vocabulary_path(), 2)
     library, start = Tokenizer.from_file(vocabulary_path()), 0
-    library.encode_special_tokens = True
     for row, text in zip(token_store.read_store(spark, path).orderBy("doc_id").collect(), TEXTS, strict=True):
         ids = library.encode(text or "", add_special_tokens=False).ids + [2]
         assert (row["start"], row["n_tokens"]) == (start, len(ids))
