@@ -25,7 +25,7 @@ from ledgerloom.llm.chunks import ChunkTable, chunk_bounds, text_slices
 BEGINNINGS = (3, 4, 5, 6)
 FEATURES = len(BEGINNINGS) + 1
 SEEN = 0.1  # Less likely words don't count for a document: thousands of them would add up.
-COMMON = 0.02  # Share of the toxic training documents that must hold a toxic word or beginning.
+LEAST = 3  # Separate toxic training documents that must hold a toxic word or beginning.
 SPANS = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 
 _LETTER = np.array([b >= 0x80 or chr(b).isalpha() for b in range(256)])
@@ -116,8 +116,8 @@ def labelled_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, apart:
     a, b = np.bincount(feature[bad], minlength=n), np.bincount(feature[~bad], minlength=n)
     share, n = max(toxic[apart].mean(), 1e-3), np.maximum(a + b, 1)
     gain = a * np.log(np.maximum(a / n, 1e-9) / share) + b * np.log(np.maximum(b / n, 1e-9) / (1 - share))
-    # Chance gives some rare words such a lead, but none that many toxic documents have in common.
-    known = (gain > 0.8 * np.log(max(2, np.count_nonzero(a + b)))) & (a / n > max(0.8, (1 + share) / 2)) & (a >= COMMON * toxic[apart].sum())
+    # A fixed number, as words of a less common language stand in a small share of the toxic documents.
+    known = (gain > 0.8 * np.log(max(2, np.count_nonzero(a + b)))) & (a / n > max(0.8, (1 + share) / 2)) & (a >= LEAST)
     return known[features].any(axis=1)
 
 

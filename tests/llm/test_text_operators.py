@@ -182,6 +182,16 @@ def test_toxic_words_are_found_in_unseen_texts(spark, docs, no_docs):
     assert docs.withColumn("score", toxicity.toxicity(chain)).count() == len(TEXTS)
 
 
+def test_a_toxic_word_of_few_documents_counts():
+    pick = random.Random(6)
+    # Made up for the test: "zorg" and the rare "blick" stand for insults.
+    words = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(400)]
+    made = [" ".join(pick.choices(words, k=20) + (["blick"] if i < 50 else ["zorg"]) * (i % 10 == 0) + pick.choices(words, k=5)) for i in range(3000)]
+    chain = toxicity.fit(pa.array(made), np.arange(3000) % 10 == 0)
+    scores = toxicity.Scorer(chain).score(pa.array([f"{words[0]} blick {words[1]}", f"{words[2]} {words[3]}"])).field("score").to_pylist()
+    assert scores[0] > 0.9 and scores[1] < 0.3
+
+
 def test_language_weighs_all_evidence(spark, no_docs):
     # Made up for the test: two languages with their own letters.
     texts = [(i, ("lorem dolor sit amet " if i % 2 else "kyrk wyxz zwak qwyx ") * 5, "la" if i % 2 else "xx") for i in range(60)]
