@@ -53,10 +53,16 @@ class TextModel:
     evidence: np.ndarray
 
 
-def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang", sample: int = 5000, longest: int = 20_000) -> TextModel:
-    """Learns letter groups from at most ``sample`` labelled texts of at most ``longest`` characters, picked by a hash of the text."""
-    chosen = docs.where(F.col(language).isNotNull() & F.length(text).between(1, longest)).select(F.col(language).alias("lang"), F.col(text).alias("text"))
-    chosen = chosen.orderBy(F.xxhash64("text")).limit(sample)
+def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang", sample: int = 2000, longest: int = 20_000) -> TextModel:
+    """Learns letter groups of every labelled language from the first ``longest`` characters of about ``sample`` distinct texts, or of all if it has fewer.
+
+    Texts are picked by their hash.
+    """
+    known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(F.col(language).alias("lang"), F.substring(text, 1, longest).alias("text"))
+    known = known.withColumn("h", F.xxhash64("text"))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("h").alias("many"))
+    picked = known.join(F.broadcast(sizes), "lang").where(F.shiftrightunsigned("h", 11) < F.lit(2.0**53 * sample) / F.col("many"))
+    chosen = picked.groupBy("lang", "h").agg(F.any_value("text").alias("text")).select("lang", "text")
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,6 +82,9 @@ def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang",
         own = lang == name
         table[rows.column("part").to_numpy()[own], i] += rows.column("n").to_numpy()[own]
     evidence = np.log(table / table.sum(axis=0, keepdims=True) * NONE)
+    # A language with few texts can't tell which groups it lacks, and noise would pass for it. So groups that no language has clearly speak against all alike.
+    unseen = np.bincount(rows.column("part").to_numpy(), minlength=NONE) == 0
+    evidence[unseen] = evidence[unseen].min(axis=1, keepdims=True, initial=-1)
     return TextModel(languages, np.vstack([evidence, np.zeros(len(languages))]))
 
 

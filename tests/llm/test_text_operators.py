@@ -205,6 +205,14 @@ def test_language_weighs_all_evidence(spark, no_docs):
     assert language.identify(none, model).count() == 0
 
 
+def test_every_labelled_language_is_learned(spark):
+    # Made up for the test: many texts and copies of one language, one text of another, and one that has long texts only.
+    rows = [(f"kyrk wyxz {i} zwak {'qw' * (i % 7)}", "xx") for i in range(300)] + [("kyrk wyxz", "xx")] * 300
+    rows += [("lorem dolor sit amet", "la"), ("ababa cacadu " * 3000, "lo"), ("", "none"), (None, "none"), ("text", None)]
+    model = language.fit_text_model(spark.createDataFrame(rows, "text string, lang string"), sample=20)
+    assert model.languages == ["la", "lo", "xx"]
+
+
 def test_scores_on_labels_that_were_held_out(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     texts, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
