@@ -24,9 +24,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Leaves out documents in none of the corpus's languages, such as noise and machine output."""
+    """Leaves out documents in none of the corpus's languages, such as noise and machine output.
+
+    Keeps all documents if none has a labelled language, as nothing is known to judge them by.
+    """
+    model = language.fit_text_model(docs)
+    if not model.languages:
+        return docs
     texts = docs.select("doc_id", "text", F.col("lang").alias("declared"), F.col("source").alias("host"))
-    found = language.identify(texts, language.fit_text_model(docs))
+    found = language.identify(texts, model)
     return docs.join(stored(found.where(F.col("language") == language.UNKNOWN).select("doc_id"), "unknown-languages"), "doc_id", "left_anti")
 
 

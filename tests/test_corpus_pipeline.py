@@ -1,0 +1,8 @@
+"""Stages of the corpus pipeline over rows that the tests build."""
+
+import corpus_pipeline
+
+
+def test_documents_stay_if_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "One two three", None, "a.org"), (2, None, None, None)], "doc_id bigint, text string, lang string, source string")
+    assert corpus_pipeline.drop_unknown_languages(spark, docs, "").count() == 2
