@@ -44,8 +44,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Takes passages out of a document that an earlier one has; characters cut in half go too."""
-    found = passages.remove_repeated_passages(docs, length=50, into="__cut")
-    text = F.when(F.col("__cut.n_removed") > 0, F.replace(F.make_valid_utf8(F.col("__cut.kept").cast("string")), F.lit("�"), F.lit(""))).otherwise(F.col("text"))
+    found = passages.remove_repeated_passages(docs, length=50, into="__cut", whole_characters=True)
+    text = F.when(F.col("__cut.n_removed") > 0, F.col("__cut.kept").cast("string")).otherwise(F.col("text"))
     changed = found.withColumn("text", text)
     if "n_chars" in docs.columns:
         changed = changed.withColumn("n_chars", F.when(F.col("__cut.n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))

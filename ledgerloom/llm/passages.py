@@ -201,13 +201,25 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, length: int, buckets: int)
     return asked.mapInArrow(send, PHRASES).groupBy("bucket").applyInArrow(order_strings, FOUND)
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut") -> DataFrame:
+def character_bounds(body: pa.Buffer, spans: np.ndarray) -> np.ndarray:
+    """Spans of UTF-8 bytes, widened to whole characters."""
+    # The end of the text counts as the start of a character.
+    within = np.append((np.frombuffer(body, dtype=np.uint8) & 0xC0) == 0x80, False)
+    start, end = spans.T.copy()
+    for _ in range(3):
+        start -= within[start] & (start > 0)
+        end += within[end]
+    return np.stack([start, end], axis=1)
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut", whole_characters: bool = False) -> DataFrame:
     """``docs`` with the struct (n_bytes, n_removed, n_spans, kept) as the column ``into``, in place of a column of that name.
 
     ``kept`` is the text without the bytes covered by strings of ``length`` bytes
     that also start in a document with a smaller doc_id.
 
-    It is binary, as a passage may end within a character. Null texts count
+    It is binary, as a passage may end within a character. With
+    ``whole_characters``, what remains of such a character is removed too. Null texts count
     as empty. Repeats within one document stay. ``length`` is 24 to 10,000.
     """
     if not 24 <= length <= 10_000:
@@ -228,6 +240,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut
                 removed.append(0), runs.append(0), kept.append(body.to_pybytes())
                 continue
             pairs = np.frombuffer(b"".join(found), dtype=np.int64).reshape(-1, 2)
+            if whole_characters:
+                pairs = character_bounds(body, pairs)
             pairs = pairs[np.argsort(pairs[:, 0])]
             reach = np.maximum.accumulate(pairs[:, 1])
             apart = np.append(True, pairs[1:, 0] > reach[:-1])

@@ -6,3 +6,11 @@ import corpus_pipeline
 def test_documents_stay_if_no_language_is_known(spark):
     docs = spark.createDataFrame([(1, "One two three", None, "a.org"), (2, None, None, None)], "doc_id bigint, text string, lang string, source string")
     assert corpus_pipeline.drop_unknown_languages(spark, docs, "").count() == 2
+
+
+def test_only_characters_cut_in_half_go_with_a_passage(spark):
+    # Made up for the test: the signs before the passage end in the same byte, and one text has a replacement character of its own.
+    passage = "This passage of more than fifty bytes stands in both of the documents."
+    docs = spark.createDataFrame([(1, f"©{passage}"), (2, f"x \ufffd é{passage}! end")], "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert found == {1: f"©{passage}", 2: "x \ufffd ! end"}
