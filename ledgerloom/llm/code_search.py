@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.llm.exact_search import QUERY_BLOCK, as_matrix
+from ledgerloom.llm.exact_search import QUERY_BLOCK, as_matrix, dealt
 
 SAMPLE = 20_000
 ROTATIONS = 4
@@ -112,9 +112,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int, key: str = "vec_id",
         wider = _missing_radius(table, total, codes, codes.of(sample), own, k)
         blocks = -(-rows // QUERY_BLOCK)
         if blocks > 1:
-            own = own.withColumn("block", F.ntile(blocks).over(Window.orderBy("vec_id"))).checkpoint()
+            own = dealt(own, rows).checkpoint()
         for block in range(1, blocks + 1):
             chosen = (own.where(F.col("block") == block) if blocks > 1 else own).toArrow()
+            if not len(chosen):
+                continue
             ids, values = chosen.column("vec_id").to_numpy(), as_matrix(chosen.column("v").combine_chunks(), width)[0]
             parts.append(_search(table, total, codes, codes.of(sample), wider, ids, values, k))
     if not parts:

@@ -37,21 +37,27 @@ def as_matrix(column: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return column.flatten().to_numpy().reshape(-1, width), fit
 
 
+def dealt(queries: DataFrame, many: int) -> DataFrame:
+    """``queries`` with the number of their block, from 1. By a hash, as even cuts would need all of them in order in one task."""
+    return queries.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(-(-many // QUERY_BLOCK))) + 1)
+
+
 def best_matches(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """(query_id, rank, vec_id, score): for each query its ``k`` vectors of highest inner product, without itself.
 
     Both tables have vec_id and v, arrays of whole numbers; vectors of another
-    length than a query aren't compared with it. Queries are taken in blocks of a
-    fixed size, so what is sent to the executors stays small.
+    length than a query aren't compared with it. Queries are taken in blocks of about
+    the same size, so what is sent to the executors stays small.
     """
     spark = vectors.sparkSession
     vectors, queries = vectors.select("vec_id", "v").checkpoint(), queries.select("vec_id", "v", F.size("v").alias("width")).checkpoint()
     parts = []
     for width, many in sorted(tuple(r) for r in queries.groupBy("width").count().collect()):
-        own = queries.where(F.col("width") == width)
-        cuts = own.select(F.ntile(-(-many // QUERY_BLOCK)).over(Window.orderBy("vec_id")).alias("block"), "vec_id", "v") if many > QUERY_BLOCK else own.select(F.lit(1).alias("block"), "vec_id", "v")
+        own = dealt(queries.where(F.col("width") == width), many)
         for block in range(1, -(-many // QUERY_BLOCK) + 1):
-            rows = cuts.where(F.col("block") == block).toArrow()
+            rows = own.where(F.col("block") == block).select("vec_id", "v").toArrow()
+            if not len(rows):
+                continue
             ids = rows.column("vec_id").to_numpy()
             parts.append(_block_matches(vectors, ids, as_matrix(rows.column("v").combine_chunks(), width)[0], k))
     if not parts:

@@ -60,6 +60,17 @@ def test_radius_grows_until_it_holds_the_neighbours(spark, monkeypatch):
     assert len(found & best) >= 0.93 * len(best)
 
 
+def test_queries_are_dealt_to_blocks_without_a_global_order(vectors, monkeypatch):
+    monkeypatch.setattr(exact_search, "QUERY_BLOCK", 3)
+    monkeypatch.setattr(code_search, "QUERY_BLOCK", 3)
+    table, _ = vectors
+    plan = exact_search.dealt(table, 400)._jdf.queryExecution().toString()
+    assert "Window" not in plan and "SinglePartition" not in plan
+    whole = exact_search.whole_vectors(table, 1024)
+    for found in (exact_search.best_matches(whole, whole.where("vec_id % 50 = 0"), 2), code_search.nearest(table, table.where("vec_id % 50 = 0 and vec_id < 400"), 2)):
+        assert sorted((r["query_id"], r["rank"]) for r in found.collect()) == [(q, n) for q in range(0, 400, 50) for n in (1, 2)]
+
+
 def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (7, 7), (None, 3)]
     rows = components.connected_components(spark.createDataFrame(links, "a bigint, b bigint")).collect()
