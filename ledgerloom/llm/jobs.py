@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import code_search, exact_search, language, packing, passages, piece_bpe, simhash, token_store, toxicity, url_filter
+from ledgerloom.llm import code_search, exact_search, language, licences, packing, passages, piece_bpe, ranked_search, simhash, token_store, toxicity, url_filter
 from ledgerloom.llm.byte_bpe import vocabulary_path
 from ledgerloom.session import new_run_folder
 from ledgerloom.sources.tables import read_table
@@ -19,6 +19,9 @@ URL_RULES = [
     ("com", "/de/", "block"),
 ]
 
+# Phrases whose every place in a text is reported.
+LICENCE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
+
 
 def token_store_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes all documents as token ids, reads them back, and gives each document's place and a checksum of its ids."""
@@ -79,3 +82,25 @@ def passage_removals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of each document without passages of 50 bytes and more that an earlier document has."""
     found = passages.remove_repeated_passages(read_table(spark, tables_dir, "documents").select("doc_id", "text"), length=50)
     return found.select("doc_id", "cut.n_bytes", "cut.n_removed", "cut.n_spans", F.sha2("cut.kept", 256).alias("kept_sha256"))
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each document names one of three licences, which licences it names or declares, and whether they let it be used."""
+    found = licences.find_licences(read_table(spark, tables_dir, "documents"), LICENCE_PHRASES)
+    words = F.transform("places", lambda p: p["word"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min(words).alias("first_word"),
+        F.array_max(words).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(F.transform("places", lambda p: p["label"]))), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "usable",
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return ranked_search.best_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"), 10)
