@@ -28,6 +28,8 @@ from ledgerloom.llm.chunks import ChunkTable, chunk_bounds, text_slices
 
 MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
+SLICE_IDS = 200_000  # Ids decoded at once.
+PAIRS = 250_000  # Pairs of tokens remembered.
 
 
 def model_path(folder: str | None = None) -> str:
@@ -111,7 +113,7 @@ class PieceBpe:
                 a, a_ends = self.halves[a][1], made_a
             else:
                 b, b_ends = self.halves[b][0], made_b
-        if len(self.suits) > 1_000_000:
+        if len(self.suits) > PAIRS:
             self.suits.clear()
         self.suits[left, right] = good
         return good
@@ -187,10 +189,19 @@ class PieceBpe:
         return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.int32()))
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The text of each list of ids; a null list gives an empty text."""
+        """The text of each list of ids; a null list gives an empty text.
+
+        The library takes Python numbers, so only a slice of all ids is turned into these at a time.
+        """
         ids = ids.fill_null([]) if ids.null_count else ids
-        flat, ends = ids.flatten().to_numpy().tolist(), np.cumsum(pc.list_value_length(ids).to_numpy()).tolist()
-        return pa.array(self.library.decode([flat[a:b] for a, b in zip([0, *ends], ends)], num_threads=1), pa.string())
+        flat, ends = ids.flatten().to_numpy(), np.append(0, np.cumsum(pc.list_value_length(ids).to_numpy()))
+        out, at = [], 0
+        while at < len(ids):
+            to = max(at + 1, int(np.searchsorted(ends, ends[at] + SLICE_IDS, side="right")) - 1)
+            rows = [flat[a:b].tolist() for a, b in zip(ends[at:to], ends[at + 1 : to + 1])]
+            out.append(pa.array(self.library.decode(rows, num_threads=1), pa.string()))
+            at = to
+        return pa.concat_arrays(out) if out else pa.array([], pa.string())
 
 
 @lru_cache(maxsize=2)
