@@ -53,15 +53,15 @@ class TextModel:
     evidence: np.ndarray
 
 
-def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang", sample: int = 2000, longest: int = 20_000) -> TextModel:
-    """Learns letter groups of every labelled language from the first ``longest`` characters of about ``sample`` distinct texts, or of all if it has fewer.
+def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang", sample: int = 2000) -> TextModel:
+    """Learns letter groups of every labelled language from about ``sample`` distinct texts, or from all if it has fewer.
 
     Texts are picked by their hash.
     """
-    known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(F.col(language).alias("lang"), F.substring(text, 1, longest).alias("text"))
+    known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(F.col(language).alias("lang"), F.col(text).alias("text"))
     known = known.withColumn("h", F.xxhash64("text"))
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("h").alias("many"))
-    picked = known.join(F.broadcast(sizes), "lang").where(F.shiftrightunsigned("h", 11) < F.lit(2.0**53 * sample) / F.col("many"))
+    picked = known.join(sizes, "lang").where(F.shiftrightunsigned("h", 11) < F.lit(2.0**53 * sample) / F.col("many"))
     chosen = picked.groupBy("lang", "h").agg(F.any_value("text").alias("text")).select("lang", "text")
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from zlib import crc32
 
 from ledgerloom.llm.chunks import ChunkTable, chunk_bounds, text_slices
+from ledgerloom.llm.stored import stored
 
 BEGINNINGS = (3, 4, 5, 6)
 FEATURES = len(BEGINNINGS) + 1
@@ -109,7 +110,7 @@ def labelled_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, apart:
     if not toxic.any() or toxic.all():
         return np.zeros(len(features), dtype=bool)
     # Repeats of a word in a document go first, as each word has several features.
-    held = np.unique(doc * len(features) + word)
+    held = np.unique(doc * np.int64(len(features)) + word)
     n = int(features.max()) + 1
     pairs = np.unique((held // len(features) * n)[:, None] + features[held % len(features)])
     feature, bad = pairs % n, toxic[pairs // n]
@@ -151,12 +152,13 @@ def fit(texts: pa.Array, toxic: np.ndarray, clean_per_toxic: int = 1, rounds: in
     for data, offsets in text_slices(texts):
         starts, before = chunk_bounds(data, offsets, CUT)
         found, counts = table.look_up(data, starts, np.append(starts[1:], offsets[-1]))
-        word.append(found)
+        word.append(found.astype(np.int32))
         size.append(np.diff(np.append(0, np.cumsum(counts))[before]))
     word, size = np.concatenate(word), np.concatenate(size)
+    del table
     known, features = np.unique(word_features(words), return_inverse=True)
     features = features.reshape(-1, FEATURES)
-    doc = np.repeat(np.arange(len(size)), size)
+    doc = np.repeat(np.arange(len(size), dtype=np.int32), size)
     apart = first_copies(word, size)
     label = labelled_words(word[apart[doc]], doc[apart[doc]], toxic, apart, features)[word] & toxic[doc]
     # All toxic texts and some clean ones are enough for the weights.
@@ -236,22 +238,36 @@ class Scorer:
         return pa.concat_arrays(out) if out else pa.array([], kind)
 
 
-def train(docs: DataFrame, toxic: str = "toxic", sample: int = 8000, longest: int = 50_000) -> Chain:
-    """Fits the chain on at most ``sample`` labelled documents of at most ``longest`` characters, picked by a hash of doc_id.
+def sampled_labels(labels: DataFrame, sample: int) -> DataFrame:
+    """At most ``sample`` rows of ``labels``, picked by a hash of doc_id."""
+    many = labels.count()
+    hashed = labels.withColumn("h", F.xxhash64("doc_id"))
+    if many > sample:
+        # A few more than needed pass, so that no task has to order them all.
+        share = (sample + 6 * sample**0.5 + 10) / many
+        hashed = hashed.where(F.shiftrightunsigned("h", 11) < F.lit(2.0**53 * share))
+    return hashed.orderBy("h").limit(sample).drop("h")
 
-    One task fits it, so that only the weights come to the driver.
+
+def train(docs: DataFrame, labels: DataFrame, sample: int = 8000) -> Chain:
+    """Fits the chain on the whole texts of at most ``sample`` labelled documents (labels: doc_id, toxic).
+
+    The labels are picked before any text is read. One task fits the chain, so that
+    only the weights come to the driver.
     """
-    known = docs.where(F.col(toxic).isNotNull() & (F.length("text") <= longest)).select("text", F.col(toxic).cast("int").alias("toxic"), F.xxhash64("doc_id").alias("h"))
+    picked = stored(sampled_labels(labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("int").alias("toxic")), sample), "toxicity-sample")
 
     def fit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
         if len(rows):
-            chain = fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy() == 1)
+            chain = fit(rows.column("text").cast(pa.large_string()).combine_chunks(), rows.column("toxic").to_numpy() == 1)
             parts = {"features": chain.features, "weights": chain.weights, "first": chain.first, "step": chain.step}
             yield pa.RecordBatch.from_pydict({name: [part.tobytes()] for name, part in parts.items()})
 
-    picked = known.orderBy("h").limit(sample).select("text", "toxic").coalesce(1)
-    found = picked.mapInArrow(fit_all, "features binary, weights binary, first binary, step binary").collect()
+    known = docs.select("doc_id", "text").join(picked, "doc_id").where("text is not null")
+    texts = stored(known.withColumn("h", F.xxhash64("doc_id")), "toxicity-texts")
+    in_order = texts.repartition(1).sortWithinPartitions("h", "doc_id", "text").select("text", "toxic")
+    found = in_order.mapInArrow(fit_all, "features binary, weights binary, first binary, step binary").collect()
     if not found:
         return fit(pa.array([""]), np.array([False]))
     features, weights, first, step = found[0]
@@ -278,6 +294,5 @@ def held_out(doc_id: str = "doc_id") -> Column:
 
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> Chain:
-    """Fits the chain on the labelled documents that are not held out."""
-    known = labels.where(~held_out()).select("doc_id", "toxic")
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    """Fits the chain on labelled documents that are not held out."""
+    return train(docs, labels.where(~held_out()))

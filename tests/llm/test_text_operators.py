@@ -173,12 +173,14 @@ def test_toxic_words_are_found_in_unseen_texts(spark, docs, no_docs):
     # Made up for the test: "zorg" stands for an insult.
     words = ["".join(pick.choices("abcdefghij", k=6)) for _ in range(400)]
     made = [(i, " ".join(pick.choices(words, k=60) + ["zorg"] * (i % 5 == 0) + pick.choices(words, k=20)), int(i % 5 == 0)) for i in range(400)]
-    chain = toxicity.train(spark.createDataFrame(made, "doc_id bigint, text string, toxic int"))
+    labelled = spark.createDataFrame(made, "doc_id bigint, text string, toxic int")
+    chain = toxicity.train(labelled, labelled)
     rows = spark.createDataFrame([(1, f"{words[0]} Zorg, {words[1]}"), (2, f"{words[2]} {words[3]}"), (3, ""), (4, None)], "doc_id bigint, text string")
     found = {r["doc_id"]: r["t"] for r in rows.withColumn("t", toxicity.toxicity(chain)).collect()}
     assert found[1]["score"] > 0.9 and [tuple(s) for s in found[1]["spans"]] == [(7, 11)]
     assert max(found[i]["score"] for i in (2, 3, 4)) < 0.3
-    assert toxicity.train(spark.createDataFrame([], "doc_id bigint, text string, toxic int")).weights.size == 0
+    assert toxicity.train(labelled, labelled.where("toxic > 1")).weights.size == 0
+    assert toxicity.sampled_labels(labelled, 50).count() == 50
     assert docs.withColumn("score", toxicity.toxicity(chain)).count() == len(TEXTS)
 
 
