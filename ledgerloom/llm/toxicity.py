@@ -112,9 +112,13 @@ def labelled_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, apart:
     # Repeats of a word in a document go first, as each word has several features.
     held = np.unique(doc * np.int64(len(features)) + word)
     n = int(features.max()) + 1
-    pairs = np.unique((held // len(features) * n)[:, None] + features[held % len(features)])
-    feature, bad = pairs % n, toxic[pairs // n]
-    a, b = np.bincount(feature[bad], minlength=n), np.bincount(feature[~bad], minlength=n)
+    a, b = np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+    for own in features.T:
+        # One kind of feature at a time, as all pairs of documents and features take much memory.
+        pairs = np.unique(held // len(features) * n + own[held % len(features)])
+        feature, bad = pairs % n, toxic[pairs // n]
+        a += np.bincount(feature[bad], minlength=n)
+        b += np.bincount(feature[~bad], minlength=n)
     share, n = max(toxic[apart].mean(), 1e-3), np.maximum(a + b, 1)
     gain = a * np.log(np.maximum(a / n, 1e-9) / share) + b * np.log(np.maximum(b / n, 1e-9) / (1 - share))
     # A fixed number, as words of a less common language stand in a small share of the toxic documents.
@@ -125,16 +129,26 @@ def labelled_words(word: np.ndarray, doc: np.ndarray, toxic: np.ndarray, apart:
 def first_copies(word: np.ndarray, size: np.ndarray, hashes: int = 4) -> np.ndarray:
     """Marks the texts that share no smallest shingle hash with an earlier one: copies of a text are no separate evidence."""
     first = np.ones(len(size), dtype=bool)
+    ends = np.cumsum(size, dtype=np.int64)
+    least = np.zeros((hashes, len(size)), dtype=np.uint64)
+    at = 0
+    while at < len(size):
+        # Some texts at a time keep the arrays small.
+        begin = ends[at] - size[at]
+        to = max(at + 1, int(np.searchsorted(ends, begin + (1 << 18), side="right")))
+        full = at + np.flatnonzero(size[at:to])
+        if len(full):
+            mixed = word[begin : ends[to - 1]].astype(np.uint64) + np.uint64(1)
+            for i in range(hashes):
+                h = mixed * np.uint64(0x9E3779B97F4A7C15 + 2 * i)
+                h = (h ^ np.roll(h, -1) << np.uint64(21) ^ np.roll(h, -2) >> np.uint64(13)) * np.uint64(0xC4CEB9FE1A85EC53)
+                least[i, full] = np.minimum.reduceat(h ^ h >> np.uint64(29), (ends - size)[full] - begin)
+        at = to
     full = np.flatnonzero(size)
-    if len(full):
-        mixed = word.astype(np.uint64) + np.uint64(1)
-        for i in range(hashes):
-            h = mixed * np.uint64(0x9E3779B97F4A7C15 + 2 * i)
-            h = (h ^ np.roll(h, -1) << np.uint64(21) ^ np.roll(h, -2) >> np.uint64(13)) * np.uint64(0xC4CEB9FE1A85EC53)
-            least = np.minimum.reduceat(h ^ h >> np.uint64(29), (np.cumsum(size) - size)[full])
-            again = np.ones(len(full), dtype=bool)
-            again[np.unique(least, return_index=True)[1]] = False
-            first[full[again]] = False
+    for own in least[:, full]:
+        again = np.ones(len(full), dtype=bool)
+        again[np.unique(own, return_index=True)[1]] = False
+        first[full[again]] = False
     return first
 
 
