@@ -3,18 +3,23 @@
 Stored tables grow with every load while a batch stays small. The stored table is
 first reduced to the keys it shares with the batch, and only these meet the
 batch's rows; Spark picks each join's form by the measured sizes.
+
+``keys`` must be present: a row with a null in one of them matches nothing and is left out.
+``scope`` names further columns that tell whose row it is. These may be null, as in a
+folder that names no account, and then nulls are one owner.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per non-NULL key: the row that comes first in ``order``.
+def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], scope: Sequence[str] = ()) -> DataFrame:
+    """One row per ``scope`` and non-NULL key: the row that comes first in ``order``.
 
     ``min_by`` over a struct aggregates map-side before the shuffle, so a key
     repeated a million times costs one row per input partition.
@@ -24,20 +29,44 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     valid = df
     for k in keys:
         valid = valid.where(F.col(k).isNotNull())
-    packed = valid.select(*keys, F.struct(*order_cols).alias("__order"), F.struct(*cols).alias("__row"))
-    best = packed.groupBy(*keys).agg(F.min_by("__row", "__order").alias("__row"))
+    packed = valid.select(*scope, *keys, F.struct(*order_cols).alias("__order"), F.struct(*cols).alias("__row"))
+    best = packed.groupBy(*scope, *keys).agg(F.min_by("__row", "__order").alias("__row"))
     return best.select("__row.*")
 
 
-def keys_present(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct keys of ``target`` that the batch holds too."""
-    return target.select(*keys).join(batch.select(*keys).distinct(), list(keys), "left_semi").distinct()
+def _matched(left: DataFrame, right: DataFrame, keys: Sequence[str], scope: Sequence[str], how: str) -> DataFrame:
+    other = right.select(*[F.col(c).alias(f"__{c}") for c in (*scope, *keys)])
+    same = [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in scope] + [F.col(c) == F.col(f"__{c}") for c in keys]
+    return left.join(other, reduce(lambda a, b: a & b, same), how)
+
+
+def rows_with_match(left: DataFrame, right: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``left`` whose scope and keys ``right`` holds too."""
+    return _matched(left, right, keys, scope, "left_semi")
+
+
+def rows_without_match(left: DataFrame, right: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Rows of ``left`` whose scope and keys ``right`` doesn't hold."""
+    return _matched(left, right, keys, scope, "left_anti")
+
+
+def with_columns_of(left: DataFrame, right: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """``left`` with the other columns of ``right``, which has at most one row per scope; null where it has none."""
+    other = right.withColumnsRenamed({c: f"__{c}" for c in scope})
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"__{c}")) for c in scope])
+    return left.join(other, same, "left").drop(*[f"__{c}" for c in scope])
+
+
+def keys_present(batch: DataFrame, target: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """The distinct scopes and keys of ``target`` that the batch holds too."""
+    columns = [*scope, *keys]
+    return rows_with_match(target.select(*columns), batch.select(*columns).distinct(), keys, scope).distinct()
 
 
-def rows_with_new_keys(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Batch rows whose key the target does not hold (NULL key parts never match and are dropped).
+def rows_with_new_keys(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    """Batch rows whose scope and key the target does not hold.
 
     The batch is checkpointed first, as both joins read it: it is worked out once.
     """
     valid = batch.dropna(subset=list(keys)).checkpoint()
-    return valid.join(keys_present(valid, target_keys, keys), list(keys), "left_anti")
+    return rows_without_match(valid, keys_present(valid, target_keys, keys, scope), keys, scope)

@@ -7,8 +7,8 @@ Two insert-only tables hold the ledger:
 * curated (the same with ``category``, stamp and amount kept as text).
 
 A run builds the statement batch, appends the batch rows whose key
-(account_id, date, upper-cased description, parsed amount) the raw table does
-not hold, reads the curated high-water mark, and curates every raw row loaded
+(date, upper-cased description, parsed amount) the raw table does not hold for the
+same account, reads the curated high-water mark, and curates every raw row loaded
 after it. Rows stamped at the mark that the curated table lacks are curated
 too, which repairs a curated write that stopped half way.
 
@@ -44,7 +44,8 @@ from ledgerloom.sources import tables as T
 from ledgerloom.sources.store import TableStore, export_csv
 
 EPOCH = dt.datetime(1970, 1, 1)
-RAW_KEY = ["account_id", "date", "description_upper", "amount"]
+RAW_KEY = ["date", "description_upper", "amount"]
+OWNER = ["account_id"]
 CURATED_MATCH = ["dwh_insert_date", "account_id", "date", "description", "amount"]
 MARK_SCHEMA = T_.StructType(
     [
@@ -110,6 +111,10 @@ class LedgerTables:
         self.store.ensure("statement_rejects", P.REJECT_SCHEMA)
         self.store.ensure("curation_marks", MARK_SCHEMA)
 
+    def start_afresh(self) -> None:
+        """Drops what this store has appended, and creates both ledgers and the mark log empty. Rejects stay."""
+        self.store.create_afresh({"raw_postings": RAW_SCHEMA, "ledger_entries": self.curated_schema, "curation_marks": MARK_SCHEMA}, ["load_date"])
+
     def recorded_mark(self) -> dt.datetime | None:
         """The mark of the latest curation record, if any run has recorded one."""
         rows = self.store.read("curation_marks", MARK_SCHEMA).orderBy(F.col("seq").desc()).limit(1).collect()
@@ -182,7 +187,9 @@ def raw_keys(raw: DataFrame) -> DataFrame:
 
 
 def new_transactions(batch: DataFrame, raw: DataFrame) -> DataFrame:
-    """Batch rows to append to the raw ledger: one per key it lacks, the smallest description of a key kept.
+    """Batch rows to append to the raw ledger: one per account and key it lacks, the smallest description of a key kept.
+
+    Rows that name no account are those of one unknown account.
 
     Columns: dwh_insert_date (TIMESTAMP_NTZ), account_id, date, description,
     amount (DECIMAL), description_upper.
@@ -190,8 +197,8 @@ def new_transactions(batch: DataFrame, raw: DataFrame) -> DataFrame:
     keyed = batch.select(
         "dwh_insert_date", "account_id", "date", "description", "amount", F.upper("description").alias("description_upper")
     )
-    one = keyed.groupBy(*RAW_KEY).agg(F.min("description").alias("description"), F.max("dwh_insert_date").alias("dwh_insert_date"))
-    return K.rows_with_new_keys(one, raw_keys(raw), RAW_KEY).select(
+    one = keyed.groupBy(*OWNER, *RAW_KEY).agg(F.min("description").alias("description"), F.max("dwh_insert_date").alias("dwh_insert_date"))
+    return K.rows_with_new_keys(one, raw_keys(raw), RAW_KEY, OWNER).select(
         "dwh_insert_date", "account_id", "date", "description", "amount", "description_upper"
     )
 
@@ -364,23 +371,25 @@ def curated_table(tables: LedgerTables) -> DataFrame:
     return typed_curated(cur)
 
 
-def ledger_from_downloads(
-    spark: SparkSession, tables_dir: str, files: DataFrame, pack: str = "incremental", export_path: str | None = None
-) -> DataFrame:
-    """Loads new transactions of ``files`` into the stored ledgers and publishes the whole curated ledger.
+def load_and_publish(tables: LedgerTables, files: DataFrame, rules: Rules, export_path: str) -> DataFrame:
+    """Loads new transactions of ``files`` and returns the whole curated ledger, equal rows once.
 
-    Returns the published rows, equal ones once. The same rows are exported as a
-    spreadsheet-ready CSV (stamp as text), replacing the previous export.
+    The same rows are exported as a spreadsheet-ready CSV (stamp as text), replacing the previous export.
     """
-    tables = LedgerTables.over(spark, tables_dir)
-    rules = R.load_pack(T.category_rules(spark, tables_dir), pack)
     run_incremental_load(tables, files, rules, load_batch_ts(tables, S.discover(files)))
     out = curated_table(tables).dropna(subset=["category"]).distinct().checkpoint()
-    text = out.withColumn("dwh_insert_date", X.stamp_text(X.instant_to_utc_ntz("dwh_insert_date")))
-    export_csv(text, export_path or export_folder(spark, "ledger_from_downloads"))
+    export_csv(out.withColumn("dwh_insert_date", X.stamp_text(X.instant_to_utc_ntz("dwh_insert_date"))), export_path)
     return out
 
 
+def ledger_from_downloads(
+    spark: SparkSession, tables_dir: str, files: DataFrame, pack: str = "incremental", export_path: str | None = None
+) -> DataFrame:
+    """Loads new transactions of ``files`` into the stored ledgers and publishes the whole curated ledger."""
+    rules = R.load_pack(T.category_rules(spark, tables_dir), pack)
+    return load_and_publish(LedgerTables.over(spark, tables_dir), files, rules, export_path or export_folder(spark, "ledger_from_downloads"))
+
+
 def reconcile_curated_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per load stamp: raw rows that the curated ledger lacks, and curated rows without a raw one.
 
@@ -452,10 +461,10 @@ def replay_days_at_once(tables: LedgerTables, files: DataFrame, rules: list[R.Ru
         .groupBy("landed_day", "account_id", "date", F.upper("description").alias("description_upper"), "amount")
         .agg(F.min("description").alias("description"))
     )
-    fresh = K.rows_with_new_keys(per_day, raw_keys(tables.raw()), RAW_KEY)
-    first = fresh.groupBy(*RAW_KEY).agg(F.min_by(F.struct("landed_day", "description"), F.col("landed_day")).alias("f"))
+    fresh = K.rows_with_new_keys(per_day, raw_keys(tables.raw()), RAW_KEY, OWNER)
+    first = fresh.groupBy(*OWNER, *RAW_KEY).agg(F.min_by(F.struct("landed_day", "description"), F.col("landed_day")).alias("f"))
     appended = (
-        first.select(*RAW_KEY, F.col("f.landed_day").alias("landed_day"), F.col("f.description").alias("description"))
+        first.select(*OWNER, *RAW_KEY, F.col("f.landed_day").alias("landed_day"), F.col("f.description").alias("description"))
         .join(day_ts, "landed_day")
         .select(F.col("ts").alias("dwh_insert_date"), "account_id", "date", "description", "amount", "landed_day")
         .checkpoint(eager=True)
@@ -510,10 +519,11 @@ def statement_load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     complete = S.complete_rows(lines).select(
         "file_id", "landed_at", "line_no", "account_id", "date", F.upper("description").alias("description_upper"), "amount"
     )
-    stored_keys = K.keys_present(complete, raw_keys(T.raw_postings(spark, tables_dir)), RAW_KEY)
-    flagged = complete.join(stored_keys.withColumn("stored", F.lit(True)), RAW_KEY, "left")
-    fresh = flagged.where(F.col("stored").isNull())
-    first = fresh.groupBy(*RAW_KEY).agg(F.min_by("file_id", F.struct("landed_at", "file_id", "line_no")).alias("file_id"))
+    stored_keys = K.keys_present(complete, raw_keys(T.raw_postings(spark, tables_dir)), RAW_KEY, OWNER).checkpoint()
+    fresh = K.rows_without_match(complete, stored_keys, RAW_KEY, OWNER)
+    known = K.rows_with_match(complete, stored_keys, RAW_KEY, OWNER)
+    flagged = known.withColumn("stored", F.lit(True)).unionByName(fresh.withColumn("stored", F.lit(None).cast("boolean")))
+    first = fresh.groupBy(*OWNER, *RAW_KEY).agg(F.min_by("file_id", F.struct("landed_at", "file_id", "line_no")).alias("file_id"))
     new_per_file = first.groupBy("file_id").agg(F.count(F.lit(1)).alias("new"))
     per_file = flagged.groupBy("file_id").agg(F.count(F.lit(1)).alias("complete"), F.count_if(F.col("stored").isNotNull()).alias("stored"))
     read = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))

@@ -31,6 +31,7 @@ from ledgerloom.sources.store import TableStore
 
 DEFAULT_ZONE = "America/New_York"
 POLL_LIMIT = 50
+OWNER = ["listener_id"]
 
 FACT_COLS = [
     "listener_id", "unique_identifier", "song_id", "song_name", "duration_ms", "url", "popularity",
@@ -151,7 +152,7 @@ class Star:
 def star_frames(rows: DataFrame, zone: str = DEFAULT_ZONE) -> Star:
     """First row per key, in payload order, for fact, albums and track artists."""
     plays = play_rows(rows, zone)
-    fact = first_per_key(plays, ["listener_id", "unique_identifier"], ITEM_ORDER)
+    fact = first_per_key(plays, ["unique_identifier"], ITEM_ORDER, OWNER)
     albums = first_per_key(album_rows(rows), ["album_id"], ITEM_ORDER)
     artists = first_per_key(artist_rows(rows), ["artist_id"], ITEM_ORDER + ["artist_position"])
     return Star(fact, albums, artists)
@@ -200,6 +201,13 @@ QUARANTINE_SCHEMA = T_.StructType(
         T_.StructField("status", T_.StringType()),
     ]
 )
+PLAY_REJECT_SCHEMA = T_.StructType(
+    [
+        T_.StructField("payload_id", T_.LongType()),
+        T_.StructField("position", T_.IntegerType()),
+        T_.StructField("reason", T_.StringType()),
+    ]
+)
 
 
 class StarTables:
@@ -219,6 +227,7 @@ class StarTables:
         self.store.ensure("album_dim", ALBUM_SCHEMA)
         self.store.ensure("artist_dim", ARTIST_SCHEMA)
         self.store.ensure("payload_quarantine", QUARANTINE_SCHEMA)
+        self.store.ensure("play_rejects", PLAY_REJECT_SCHEMA)
 
     def fact(self) -> DataFrame:
         return self.store.read("play_fact", FACT_SCHEMA)
@@ -230,16 +239,22 @@ class StarTables:
         return self.store.read("artist_dim", ARTIST_SCHEMA)
 
 
+def play_rejects(plays: DataFrame) -> DataFrame:
+    """Plays without a key, which cannot enter the fact, and why."""
+    reason = F.when(F.col("song_id").isNull(), "missing_song").otherwise("bad_time")
+    return plays.where(F.col("unique_identifier").isNull()).select("payload_id", "position", reason.alias("reason"))
+
+
 def new_star_rows(tables: StarTables, star: Star) -> Star:
     """Batch rows whose key each stored table lacks (stored rows never change)."""
-    fact = rows_with_new_keys(star.fact, tables.fact(), ["listener_id", "unique_identifier"])
+    fact = rows_with_new_keys(star.fact, tables.fact(), ["unique_identifier"], OWNER)
     albums = rows_with_new_keys(star.albums, tables.albums(), ["album_id"])
     artists = rows_with_new_keys(star.artists, tables.artists(), ["artist_id"])
     return Star(fact, albums, artists)
 
 
 def insert_star(tables: StarTables, payloads: DataFrame, zone: str = DEFAULT_ZONE) -> Star:
-    """Load one batch of payloads: quarantine broken ones, append dimensions, then the fact.
+    """Load one batch of payloads: quarantine broken ones and plays without a key, append dimensions, then the fact.
 
     Returns the rows appended (each checkpointed before its write, so it does
     not depend on the table it was appended to).
@@ -249,6 +264,7 @@ def insert_star(tables: StarTables, payloads: DataFrame, zone: str = DEFAULT_ZON
     broken = checks.where(F.col("status").isin("null_body", "malformed")).select("payload_id", "listener_id", "status")
     tables.store.append_new("payload_quarantine", broken, QUARANTINE_SCHEMA, ["payload_id"])
     rows = PL.item_rows(PL.payload_items(payloads)).checkpoint(eager=True)
+    tables.store.append_new("play_rejects", play_rejects(play_rows(rows, zone)), PLAY_REJECT_SCHEMA, ["payload_id", "position"])
     new = new_star_rows(tables, star_frames(rows, zone))
     albums = new.albums.select(*ALBUM_COLS).checkpoint(eager=True)
     tables.store.append("album_dim", albums)

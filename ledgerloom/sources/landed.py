@@ -2,12 +2,17 @@
 
 Folders on a file's path may carry its fields, such as ``account_id=12``; stamps are
 given as microseconds since 1970. Without them a file's id is a hash of its path, its
-time that of its last change, and its account or listener is not known. Files without
-a single byte give no row, as Spark skips them.
+time that of its last change, and its account or listener is not known.
+
+A folder can also be followed as a stream, which takes each file once, when it first
+appears; so files have to be moved into the folder whole. Streams skip files without a single byte.
 """
 
 from __future__ import annotations
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,16 +31,32 @@ def path_stamp(name: str) -> Column:
     return F.coalesce(carried, X.instant_to_utc_ntz("modificationTime"))
 
 
+FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+DOWNLOADS = f"*{{{','.join(CARD_OR_CHECKING_WORDS + PREAMBLE_WORDS)}}}*"
+RESPONSES = "*.json"
+
+
 def whole_files(spark: SparkSession, folder: str, names: str) -> DataFrame:
     """Files below ``folder`` whose names match the glob; others are never opened."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": names}
-    return spark.read.format("binaryFile").options(**options).load(folder)
+    files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names).load(folder)
+    # Spark lists files without a byte, but reads no row for them.
+    listed = [(re.sub("^file:/+", "file:/", unquote(path)),) for path in files.inputFiles()]
+    empty = spark.createDataFrame(listed, "path string").join(files.select("path"), "path", "left_anti")
+    nothing = {"modificationTime": F.timestamp_seconds(F.lit(0)), "length": F.lit(0).cast("bigint"), "content": F.lit("").cast("binary")}
+    return files.unionByName(empty.withColumns(nothing))
 
 
-def statement_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Bank downloads of a folder, with the columns of the statement file table."""
-    words = ",".join(CARD_OR_CHECKING_WORDS + PREAMBLE_WORDS)
-    return whole_files(spark, folder, f"*{{{words}}}*").select(
+def file_stream(spark: SparkSession, folder: str, names: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """The same files as a stream. However old a file is, it counts as new when it first appears."""
+    reader = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).options(recursiveFileLookup=True, pathGlobFilter=names, maxFileAge="36500d")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.load(folder)
+
+
+def as_statements(files: DataFrame) -> DataFrame:
+    """Files with the columns of the statement file table."""
+    return files.select(
         F.coalesce(path_number("file_id"), F.xxhash64("path")).alias("file_id"),
         path_number("account_id").alias("account_id"),
         F.substring_index("path", "/", -1).alias("file_name"),
@@ -44,11 +65,21 @@ def statement_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def payload_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Recently-played responses of a folder, with the columns of the payload table."""
-    return whole_files(spark, folder, "*.json").select(
+def as_payloads(files: DataFrame) -> DataFrame:
+    """Files with the columns of the payload table."""
+    return files.select(
         F.coalesce(path_number("payload_id"), F.xxhash64("path")).alias("payload_id"),
         path_number("listener_id").alias("listener_id"),
         path_stamp("fetched_at").alias("fetched_at"),
         F.col("content").cast("string").alias("body"),
     )
+
+
+def statement_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank downloads of a folder."""
+    return as_statements(whole_files(spark, folder, DOWNLOADS))
+
+
+def payload_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Recently-played responses of a folder."""
+    return as_payloads(whole_files(spark, folder, RESPONSES))

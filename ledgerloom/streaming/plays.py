@@ -72,10 +72,8 @@ def stream_plays_bounded_state(
     """
     root = new_run_folder(spark, "stream_plays_bounded_state")
     tables = L.StarTables.create(spark, root + "/tables")
-    keys = ["listener_id", "unique_identifier"]
-
     def run(micro: DataFrame, epoch_id: int) -> None:
-        fresh = L.rows_with_new_keys(micro, tables.fact(), keys)
+        fresh = L.rows_with_new_keys(micro, tables.fact(), ["unique_identifier"], L.OWNER)
         tables.store.append("play_fact", fresh.select(*[f.name for f in L.FACT_SCHEMA.fields]))
 
     q = (
