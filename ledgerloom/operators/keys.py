@@ -11,7 +11,7 @@ folder that names no account, and then nulls are one owner.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -63,10 +63,15 @@ def keys_present(batch: DataFrame, target: DataFrame, keys: Sequence[str], scope
     return rows_with_match(target.select(*columns), batch.select(*columns).distinct(), keys, scope).distinct()
 
 
-def rows_with_new_keys(batch: DataFrame, target_keys: DataFrame, keys: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+def rows_with_new_keys(
+    batch: DataFrame, target_keys: DataFrame | Callable[[DataFrame], DataFrame], keys: Sequence[str], scope: Sequence[str] = ()
+) -> DataFrame:
     """Batch rows whose scope and key the target does not hold.
 
-    The batch is checkpointed first, as both joins read it: it is worked out once.
+    The batch is checkpointed first, as both joins read it: it is worked out once. The
+    target can be a function that gives those of its keys that the batch may hold.
     """
     valid = batch.dropna(subset=list(keys)).checkpoint()
+    if callable(target_keys):
+        target_keys = target_keys(valid)
     return rows_without_match(valid, keys_present(valid, target_keys, keys, scope), keys, scope)

@@ -21,6 +21,9 @@ did write are never curated twice and rows it did not write are not lost.
 Every step is safe to rerun: a second run with the same batch appends
 nothing.
 
+A load of a few files needs few of the stored keys. With a key index (``LedgerTables.indexed``)
+it reads only the buckets that its own keys fall into, not the raw ledger.
+
 Each table is read as its stored base (the tables folder) plus everything a
 :class:`LedgerTables` store has appended; appends go to the store only.
 """
@@ -55,6 +58,10 @@ MARK_SCHEMA = T_.StructType(
     ]
 )
 
+KEY_BUCKETS = 512
+INDEX_SCHEMA = "account_id bigint, date string, description_upper string, amount decimal(18,2), bucket int"
+INDEX_MARK_SCHEMA = "seq bigint, mark timestamp_ntz, latest timestamp_ntz"
+
 RAW_SCHEMA = T_.StructType(
     [
         T_.StructField("dwh_insert_date", T_.TimestampNTZType()),
@@ -95,6 +102,7 @@ class LedgerTables:
         self.raw_base = raw_base
         self.curated_base = curated_base
         self.extra = [f.name for f in extra]
+        self.index: KeyIndex | None = None
         self.curated_schema = T_.StructType([*CURATED_SCHEMA.fields, *extra])
 
     @classmethod
@@ -105,6 +113,17 @@ class LedgerTables:
         tables.ensure()
         return tables
 
+    def indexed(self) -> "LedgerTables":
+        """These tables with a key index, which pays off when many small loads follow each other."""
+        self.index = KeyIndex(self)
+        return self
+
+    def latest_stamp(self) -> dt.datetime | None:
+        """The latest load stamp of the raw ledger."""
+        if self.index:
+            return self.index.catch_up()
+        return self.raw().agg(F.max("dwh_insert_date")).first()[0]
+
     def ensure(self) -> None:
         self.store.ensure("raw_postings", RAW_SCHEMA, ["load_date"])
         self.store.ensure("ledger_entries", self.curated_schema, ["load_date"])
@@ -113,6 +132,8 @@ class LedgerTables:
 
     def start_afresh(self) -> None:
         """Drops what this store has appended, and creates both ledgers and the mark log empty. Rejects stay."""
+        if self.index:
+            self.index.start_afresh()
         self.store.create_afresh({"raw_postings": RAW_SCHEMA, "ledger_entries": self.curated_schema, "curation_marks": MARK_SCHEMA}, ["load_date"])
 
     def recorded_mark(self) -> dt.datetime | None:
@@ -176,6 +197,62 @@ class LedgerTables:
         self.store.append("ledger_entries", out, ["load_date"])
 
 
+class KeyIndex:
+    """The keys of the raw ledger, in folders by hash, so that a load reads only those that its own keys fall into.
+
+    A mark tells up to which load stamp all raw rows are in the index. Before each load the rows
+    after it are added. Adding a key again changes nothing, so a stop at any moment is harmless.
+    """
+
+    NAME, MARKS = "raw_key_index", "raw_key_index_marks"
+
+    def __init__(self, tables: LedgerTables):
+        self.tables, self.store = tables, tables.store
+        self.store.ensure(self.MARKS, T_.StructType.fromDDL(INDEX_MARK_SCHEMA))
+
+    def _record(self, seq: int, mark: dt.datetime, latest: dt.datetime) -> None:
+        self.store.append(self.MARKS, self.store.spark.createDataFrame([(seq, mark, latest)], INDEX_MARK_SCHEMA).coalesce(1))
+
+    def _last(self):
+        return self.store.read(self.MARKS, INDEX_MARK_SCHEMA).agg(F.max(F.struct("seq", "mark", "latest"))).first()[0]
+
+    def start_afresh(self) -> None:
+        """Forgets all keys."""
+        schemas = {self.NAME: INDEX_SCHEMA, self.MARKS: INDEX_MARK_SCHEMA}
+        self.store.create_afresh({name: T_.StructType.fromDDL(schema) for name, schema in schemas.items()}, ["bucket"])
+
+    def catch_up(self) -> dt.datetime | None:
+        """Adds the keys of raw rows after the mark; returns the latest stamp of the raw ledger."""
+        last = self._last()
+        rows = self.tables.raw() if last is None else self.tables.raw_since(last["mark"], inclusive=False)
+        latest = rows.agg(F.max("dwh_insert_date")).first()[0]
+        if latest is None:
+            return last and last["latest"]
+        keys = with_bucket(raw_keys(rows).distinct())
+        # One file per bucket and load.
+        self.store.append(self.NAME, keys.repartition("bucket"), ["bucket"])
+        latest = max(latest, last["latest"]) if last else latest
+        self._record(last["seq"] + 1 if last else 1, latest, latest)
+        return latest
+
+    def expect(self, stamp: dt.datetime) -> None:
+        """Takes the mark back if rows are about to be stored with a stamp that it covers."""
+        last = self._last()
+        if last and stamp <= last["mark"]:
+            self._record(last["seq"] + 1, stamp - dt.timedelta(microseconds=1), last["latest"])
+
+    def keys_near(self, batch: DataFrame) -> DataFrame:
+        """All stored keys in the buckets of the batch's keys."""
+        if self.catch_up() is None:
+            return batch.select(*OWNER, *RAW_KEY).limit(0)
+        buckets = [r["bucket"] for r in with_bucket(batch).select("bucket").distinct().collect()]
+        return self.store.read(self.NAME, INDEX_SCHEMA).where(F.col("bucket").isin(buckets))
+
+
+def with_bucket(keys: DataFrame) -> DataFrame:
+    return keys.withColumn("bucket", F.pmod(F.xxhash64(*RAW_KEY), F.lit(KEY_BUCKETS)).cast("int"))
+
+
 Rules = list[R.Rule] | Callable[[DataFrame], DataFrame]
 
 
@@ -186,7 +263,7 @@ def raw_keys(raw: DataFrame) -> DataFrame:
     ).where(F.col("amount").isNotNull())
 
 
-def new_transactions(batch: DataFrame, raw: DataFrame) -> DataFrame:
+def new_transactions(batch: DataFrame, stored_keys: DataFrame | Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Batch rows to append to the raw ledger: one per account and key it lacks, the smallest description of a key kept.
 
     Rows that name no account are those of one unknown account.
@@ -198,7 +275,7 @@ def new_transactions(batch: DataFrame, raw: DataFrame) -> DataFrame:
         "dwh_insert_date", "account_id", "date", "description", "amount", F.upper("description").alias("description_upper")
     )
     one = keyed.groupBy(*OWNER, *RAW_KEY).agg(F.min("description").alias("description"), F.max("dwh_insert_date").alias("dwh_insert_date"))
-    return K.rows_with_new_keys(one, raw_keys(raw), RAW_KEY, OWNER).select(
+    return K.rows_with_new_keys(one, stored_keys, RAW_KEY, OWNER).select(
         "dwh_insert_date", "account_id", "date", "description", "amount", "description_upper"
     )
 
@@ -263,8 +340,10 @@ def append_new_raw(tables: LedgerTables, files: DataFrame, batch_ts: dt.datetime
     lines = S.data_lines(picked).persist()
     tables.store.append_new("statement_rejects", P.rejects(picked, lines), P.REJECT_SCHEMA, ["file_id", "line_no", "reason"])
     batch = P.ledger_batch(lines, batch_ts)
-    appended = new_transactions(batch, tables.raw()).checkpoint(eager=True)
+    appended = new_transactions(batch, tables.index.keys_near if tables.index else raw_keys(tables.raw())).checkpoint(eager=True)
     lines.unpersist()
+    if tables.index:
+        tables.index.expect(batch_ts)
     if batch_ts < (mark := current_mark(tables)):
         # Should this run stop before it has curated these rows, the next one goes back to them.
         tables.record_mark(min(mark, batch_ts), "started")
@@ -311,7 +390,7 @@ def run_incremental_load(
 def load_batch_ts(tables: LedgerTables, files: DataFrame) -> dt.datetime:
     """Default load time: the latest landing time, moved past every stored stamp if needed."""
     landed = P.default_batch_ts(files)
-    latest = tables.raw().agg(F.max("dwh_insert_date").alias("m")).collect()[0]["m"]
+    latest = tables.latest_stamp()
     if latest is not None and landed <= latest:
         return latest + dt.timedelta(seconds=1)
     return landed

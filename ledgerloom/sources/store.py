@@ -92,7 +92,9 @@ class TableStore:
 
     def append_new(self, name: str, df: DataFrame, schema: StructType, keys: Sequence[str]) -> None:
         """Append the rows whose keys (nulls equal nulls) the table lacks, so a repeated batch adds nothing."""
-        self.append(name, rows_without_match(df.checkpoint(), self.read(name, schema), (), keys).checkpoint())
+        rows = df.checkpoint()
+        if not rows.isEmpty():
+            self.append(name, rows_without_match(rows, self.read(name, schema), (), keys).checkpoint())
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         w = df.write.mode("append")

@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = [
-    "raw_postings", "ledger_entries", "statement_files", "category_rules", "category_rollups",
+    "raw_postings", "ledger_entries", "statement_files", "category_rules", "rule_pack_versions", "category_rollups",
     "play_payloads", "roster_people", "greeting_blocks",
 ]
 

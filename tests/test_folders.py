@@ -1,10 +1,12 @@
 """Plain folders of downloads and responses: loads, reruns, streams with restarts, and kept reports."""
 
+import datetime as dt
 import json
 from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerloom.operators import rules as R
 from ledgerloom.plans import ledger_load as L
@@ -94,7 +96,7 @@ def test_followed_downloads_equal_one_load(spark, tmp_path):
 
     def follow(checkpoint):
         # Each call stands for a new process after a restart.
-        tables = ledger(spark, tmp_path / "tables")
+        tables = ledger(spark, tmp_path / "tables").indexed()
         totals = MonthlyTotals(tables, RULES)
         folders.follow_downloads(spark, str(tmp_path / "in"), tables, RULES, totals, str(tmp_path / checkpoint), max_files=1)
         expected = spending.monthly_totals(spending.classify_rows(spending.parsed_raw(tables.raw()), RULES), scope=("account_id",))
@@ -152,3 +154,20 @@ def test_readers_keep_the_old_version_until_the_new_one_is_whole(spark, tmp_path
         assert reader.read("u", schema).count() == 5 and reader.note("t") == "second"
     store.create_afresh({"t": spark.range(0).toDF("n").schema})
     assert TableStore(spark, str(tmp_path)).read("t", schema).count() == 0
+
+
+def test_an_indexed_load_reads_its_own_buckets_only(spark, tmp_path):
+    tables = ledger(spark, tmp_path / "tables").indexed()
+    stamps = [dt.datetime(2024, 1, 2), dt.datetime(2024, 1, 3), dt.datetime(2024, 1, 1)]
+    for i, stamp in enumerate(stamps * 2):
+        # The third load is stamped before the others, and each is run twice.
+        land(tmp_path / str(i % 3), "chase.csv", statement(*[("01/02/2024", f"Shop {n}", "-5.00") for n in range(i % 3, i % 3 + 40)]))
+        added = L.append_new_raw(tables, landed.statement_folder(spark, str(tmp_path / str(i % 3))), stamp)
+        assert added.count() == ([40, 1, 1, 0, 0, 0][i])
+    one = tables.raw().limit(1).select("account_id", "date", F.upper("description").alias("description_upper"), F.col("amount").cast("decimal(18,2)").alias("amount"))
+    near = tables.index.keys_near(one)
+    plan = near._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(bucket" in plan or "PartitionFilters: [bucket" in plan
+    assert "raw_postings" not in plan and 1 <= near.count() < 5
+    tables.start_afresh()
+    assert tables.raw().count() == 0 and tables.latest_stamp() is None

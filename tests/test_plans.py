@@ -38,7 +38,7 @@ def test_new_rows_use_a_broadcast_anti_join(spark, sf0001):
         [(dt.datetime(2031, 1, 1), 1, "01/01/2024", "X", None, None)],
         "dwh_insert_date TIMESTAMP_NTZ, account_id BIGINT, date STRING, description STRING, bank_category STRING, amount DECIMAL(18,2)",
     ).withColumn("amount", F.lit("1.00").cast(X.MONEY))
-    plan = plan_of(ledger_load.new_transactions(batch, tables.raw()))
+    plan = plan_of(ledger_load.new_transactions(batch, ledger_load.raw_keys(tables.raw())))
     assert "LeftAnti" in plan
     # The batch's keys are aggregated before it is checkpointed, not again in each join.
     assert plan.count("min(description") == 0
