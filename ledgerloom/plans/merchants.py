@@ -32,7 +32,7 @@ def split_at_reference(descriptions: DataFrame) -> DataFrame:
     has = F.col("found") != ""
     head = F.when(has, F.expr("substring(description, 1, at - 1)")).otherwise(F.col("description"))
     tail = F.when(has, F.expr("substring(description, at + length(found))"))
-    return staged.withColumn("head", F.regexp_replace(head, ANNOUNCING, "")).withColumn("tail", tail).drop("found", "at")
+    return staged.withColumn("head", F.when(has, F.regexp_replace(head, ANNOUNCING, "")).otherwise(head)).withColumn("tail", tail).drop("found", "at")
 
 
 def known_places(split: DataFrame, merchants: int = MERCHANTS_PER_PLACE) -> DataFrame:
@@ -42,9 +42,9 @@ def known_places(split: DataFrame, merchants: int = MERCHANTS_PER_PLACE) -> Data
 
 
 def without_places(split: DataFrame, places: DataFrame) -> DataFrame:
-    """(description, name): the head, and where there is no reference, the head without the longest known place at its end."""
+    """(description, rows, name): the head, and where nothing follows it but a reference, the head without the longest known place at its end."""
     words = F.split("head", " ")
-    whole = split.where("tail is null").select("description", words.alias("w"), F.explode(F.sequence(F.lit(1), F.lit(PLACE_WORDS + 1))).alias("k"))
+    whole = split.where("coalesce(tail, '') = ''").select("description", words.alias("w"), F.explode(F.sequence(F.lit(1), F.lit(PLACE_WORDS + 1))).alias("k"))
     ends = whole.where(F.size("w") > F.col("k")).select(
         "description",
         F.expr("array_join(slice(w, 1, size(w) - k), ' ')").alias("short"),

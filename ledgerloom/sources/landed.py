@@ -2,7 +2,7 @@
 
 Folders on a file's path may carry its fields, such as ``account_id=12``; stamps are
 given as microseconds since 1970. Without them a file's id is a hash of its path, its
-time that of its last change, and its account or listener is not known.
+time that of its last change (1970 for files without a byte), and its account or listener is not known.
 
 A folder can also be followed as a stream, which takes each file once, when it first
 appears; so files have to be moved into the folder whole. Streams skip files without a single byte.

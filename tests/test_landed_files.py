@@ -22,7 +22,8 @@ def test_downloads_give_the_columns_of_the_table(spark, tmp_path, sf0001):
     land(tmp_path, "holiday.jpg", b"\xff\xd8")
     files = landed.statement_folder(spark, str(tmp_path))
     assert files.schema.simpleString() == T.statement_files(spark, sf0001).schema.simpleString()
-    known, plain = sorted(files.collect(), key=lambda r: r["file_name"])
+    known, empty, plain = sorted(files.collect(), key=lambda r: r["file_name"])
+    assert (empty["file_name"], empty["body"]) == ("stmt (2).csv", "")
     assert tuple(known) == (3, 7, "Chase 1.csv", dt.datetime(2023, 11, 14, 22, 13, 20, 1), "one\r\ntwo é")
     assert plain["file_name"] == "stmt.csv" and plain["account_id"] is None and plain["file_id"] is not None
     assert plain["landed_at"] is not None
