@@ -15,7 +15,7 @@ mostly the same few, so the work is done on a dictionary of distinct ones:
 3. Every document is told which of its strings an earlier one has.
 
 Each document with a shared passage sends its phrases once, packed by bucket.
-Strings are compared by their bucket and a 64-bit hash of all their bytes.
+Strings meet by a 64-bit hash and are then compared byte by byte.
 """
 
 from __future__ import annotations
@@ -106,6 +106,41 @@ def _join(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
 
+def equal_runs(data: np.ndarray, a: np.ndarray, b: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Whether the ``size`` bytes from each place in ``a`` are those from the place in ``b``. Runs have eight bytes or more."""
+    words = np.ndarray(shape=(len(data) - 7,), dtype="<u8", buffer=data, strides=(1,))
+    # The last eight bytes first, then eight at a time from the start.
+    same = words[a + size - 8] == words[b + size - 8]
+    rows, at = np.flatnonzero(same & (a != b)), 0
+    while len(rows):
+        equal = words[a[rows] + at] == words[b[rows] + at]
+        same[rows[~equal]] = False
+        at += 8
+        rows = rows[equal & (size[rows] > at + 8)]
+    return same
+
+
+def distinct_runs(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The first of each distinct run of bytes, and for every run which of them it equals."""
+    keys = chunk_keys(data, at, at + size)
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+
+    def differing(rows: np.ndarray) -> np.ndarray:
+        other = first[group[rows]]
+        fit = size[rows] == size[other]
+        fit[fit] = equal_runs(data, at[rows[fit]], at[other[fit]], size[rows[fit]])
+        return rows[~fit]
+
+    wrong = differing(np.arange(len(at)))
+    while len(wrong):
+        # Different runs with one hash: all but those like the first get a number of their own.
+        _, own, number = np.unique(keys[wrong], return_index=True, return_inverse=True)
+        group[wrong] = len(first) + number
+        first = np.append(first, wrong[own])
+        wrong = differing(wrong)
+    return first, group
+
+
 def shared_triggers(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     """(doc_id, keys): the triggers of each document that another document has too, as 32-bit parts of their hashes."""
 
@@ -140,6 +175,15 @@ def shared_triggers(docs: DataFrame, length: int, buckets: int) -> DataFrame:
     return asked.groupBy("bucket").applyInArrow(answer, "doc_id bigint, keys binary")
 
 
+def with_values(docs: DataFrame, values: DataFrame, how: str) -> DataFrame:
+    """``docs`` joined with the values of its documents.
+
+    Null-safe, as Spark then plans the exchange of ``docs`` alike for inner and outer joins, and does it once for both.
+    """
+    values = values.withColumnRenamed("doc_id", "__doc_id")
+    return docs.join(values, docs["doc_id"].eqNullSafe(values["__doc_id"]), how).drop("__doc_id")
+
+
 def repeated_spans(docs: DataFrame, keys: DataFrame, length: int, buckets: int) -> DataFrame:
     """(doc_id, spans): pairs of 64-bit start and end of bytes covered by strings that a smaller doc_id has too."""
 
@@ -174,13 +218,12 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, length: int, buckets: int)
         size = strings + length - 1
         at = np.cumsum(size) - size
         # The dictionary: each distinct phrase once, with the first document that has it.
-        _, first, phrase = np.unique(chunk_keys(data, at, at + size), return_index=True, return_inverse=True)
+        first, phrase = distinct_runs(data, at, size)
         owner = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(owner, phrase, doc)
         # All strings of the dictionary in order, so that equal ones meet.
         place = ragged(at[first], strings[first])
-        value = chunk_keys(data, place, place + length)
-        _, group = np.unique(value, return_inverse=True)
+        _, group = distinct_runs(data, place, np.full(len(place), length))
         whose = np.repeat(owner, strings[first])
         earliest = np.full(int(group.max(initial=-1)) + 1, np.iinfo(np.int64).max)
         np.minimum.at(earliest, group, whose)
@@ -197,7 +240,8 @@ def repeated_spans(docs: DataFrame, keys: DataFrame, length: int, buckets: int)
         spans = np.stack([base[row[from_]] + from_, base[row[to]] + to + length], axis=1)
         return pa.Table.from_batches([_per_doc(doc[row[from_]], spans, "spans")])
 
-    asked = docs.join(keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "doc_id").select("doc_id", "text", "keys")
+    asked = with_values(docs, keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "inner")
+    asked = asked.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "keys")
     return asked.mapInArrow(send, PHRASES).groupBy("bucket").applyInArrow(order_strings, FOUND)
 
 
@@ -227,7 +271,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut
     spark = docs.sparkSession
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(texts, shared_triggers(texts, length, buckets), length, buckets)
+    spans = repeated_spans(docs.select("doc_id", "text"), shared_triggers(texts, length, buckets), length, buckets)
     spans = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("__spans"))
 
     @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
@@ -251,5 +295,5 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut
             kept.append(b"".join([view[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), whole])]))
         return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())], names=["n_bytes", "n_removed", "n_spans", "kept"])
 
-    found = docs.join(spans, "doc_id", "left").withColumn(into, cut(F.coalesce("text", F.lit("")), "__spans"))
+    found = with_values(docs, spans, "left").withColumn(into, cut(F.coalesce("text", F.lit("")), "__spans"))
     return found.select(*[c for c in docs.columns if c != into], into)

@@ -157,6 +157,17 @@ def test_passages_go_to_the_byte(docs, no_docs):
     assert passages.remove_repeated_passages(no_docs).count() == 0
 
 
+def test_runs_with_one_hash_are_told_apart(monkeypatch):
+    hashed = passages.chunk_keys
+    monkeypatch.setattr(passages, "chunk_keys", lambda *a: hashed(*a) % np.uint64(3))
+    random = np.random.default_rng(4)
+    data = random.integers(0, 2, 600, dtype=np.uint8)
+    at, size = random.integers(0, 500, 3000), random.integers(8, 20, 3000)
+    first, group = passages.distinct_runs(data, at, size)
+    runs = [data[a : a + n].tobytes() for a, n in zip(at, size)]
+    assert [runs[i] for i in first[group]] == runs and len(first) == len(set(runs))
+
+
 def test_chain_marginals_equal_all_paths():
     chain = toxicity.Chain(np.zeros(0), np.zeros(0), np.log([0.7, 0.3]), np.log([[0.9, 0.1], [0.4, 0.6]]))
     evidence = np.array([0.5, -1.0, 2.0, 0.1])
