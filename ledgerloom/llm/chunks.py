@@ -10,6 +10,7 @@ and changes no result.
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -84,8 +85,13 @@ class ChunkTable:
 
     ``work_out`` takes a list of chunks as bytes and returns the values of all of
     them, one after the other, and how many belong to each.
+
+    A Python worker serves one job after another. When another table is used, the one
+    used before is emptied, so that the tables of past jobs take no memory.
     """
 
+    _in_use: weakref.ref | None = None
+
     def __init__(self, work_out: Callable[[list[bytes]], tuple[np.ndarray, np.ndarray]], dtype, limit: int = 1_500_000):
         self.work_out, self.dtype, self.limit = work_out, dtype, limit
         self.clear()
@@ -100,6 +106,11 @@ class ChunkTable:
         """The values of the given chunks, one after the other, and how many each has."""
         if not len(starts):
             return np.zeros(0, dtype=self.dtype), np.zeros(0, dtype=np.int64)
+        before = ChunkTable._in_use and ChunkTable._in_use()
+        if before is not self:
+            if before is not None:
+                before.clear()
+            ChunkTable._in_use = weakref.ref(self)
         code, keys = pd.factorize(chunk_keys(data, starts, ends))
         if len(self.index) > self.limit:
             self.clear()
