@@ -217,7 +217,7 @@ class Scorer:
 
     def __init__(self, chain: Chain):
         self.chain = chain
-        self.table = ChunkTable(self._evidence, np.float64)
+        self.table = ChunkTable(self._evidence, np.float64, limit=500_000)
 
     def _evidence(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         own = np.fromiter((_LETTER[c[0]] for c in chunks), dtype=np.int64, count=len(chunks))
