@@ -60,7 +60,8 @@ def fit_text_model(docs: DataFrame, text: str = "text", language: str = "lang",
     """
     known = docs.where(F.col(language).isNotNull() & (F.length(text) > 0)).select(F.col(language).alias("lang"), F.col(text).alias("text"))
     known = known.withColumn("h", F.xxhash64("text"))
-    sizes = known.groupBy("lang").agg(F.approx_count_distinct("h").alias("many"))
+    # Stored, so that Spark sees how small it is and leaves the texts where they are.
+    sizes = stored(known.groupBy("lang").agg(F.approx_count_distinct("h").alias("many")), "language-sizes")
     picked = known.join(sizes, "lang").where(F.shiftrightunsigned("h", 11) < F.lit(2.0**53 * sample) / F.col("many"))
     chosen = picked.groupBy("lang", "h").agg(F.any_value("text").alias("text")).select("lang", "text")
 
