@@ -1,11 +1,10 @@
 """Ordered first-match classification with user-supplied rule packs.
 
 A rule pack is configuration: a few hundred rows that do not grow with the
-ledger. It is read once on the driver (with a size check) and turned into one
-flat ``CASE`` expression, so classifying is a map-only projection that never
-shuffles and stays inside generated code. Large packs are split into chunks
-of ``CASE`` arms joined by ``coalesce``, which keeps first-match order exactly
-and keeps each generated method small.
+ledger. It is read once on the driver and turned into one flat ``CASE``
+expression, so classifying is a map-only projection that never shuffles. Large
+packs are split into chunks of ``CASE`` arms joined by ``coalesce``, which keeps
+first-match order exactly.
 
 A rule matches when every filled condition holds:
 
