@@ -5,37 +5,54 @@ whose hash of the next 16 bytes is the smallest among those in a string of
 ``length`` bytes; all such strings with the same trigger form one phrase, so
 each string lies within exactly one phrase, and equal strings lie in phrases
 with equal triggers at equal places. Phrases of highly repetitive text are
-mostly the same few, so the work is done on a dictionary of distinct ones:
+mostly the same few, so the work is done on a dictionary of distinct ones.
 
-1. Triggers are dealt to buckets by their hash; those of one document only are
-   dropped, and with them most of the text.
-2. The remaining phrases go to their triggers' buckets, which keep each distinct
-   one once, with the first document that has it. Ordering the strings of a bucket's dictionary
-   brings equal ones together and gives the first document of each.
-3. Every document is told which of its strings an earlier one has.
+Documents are dealt to blocks by their ids, and triggers to buckets by their hashes:
 
-Each document with a shared passage sends its phrases once, packed by bucket.
-Strings meet by a 64-bit hash and are then compared byte by byte.
+1. Each block asks for its distinct triggers whether another block has them. Those of
+   one document only are dropped, and with them most of the text.
+2. A block keeps each remaining phrase once, for its first document; later documents of
+   the block lose theirs at once. So a passage in very many documents leaves a block once.
+   The buckets merge the dictionaries of all blocks, bring their equal strings together
+   and find the first document of each.
+3. Every block is told which strings its documents lose.
+
+Texts are shuffled once, for all three steps. Blocks and buckets grow in number with the
+text, not in size. Strings meet by a 64-bit hash and are then compared byte by byte.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from ledgerloom.llm.chunks import chunk_keys, ragged, text_slices
 
 SLICE = 2 << 20
+BLOCK_BYTES = 16 << 20
 GRAM = 16
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-ASKS = "bucket int, docs binary, keys binary"
-PHRASES = "bucket int, docs binary, starts binary, strings binary, bytes binary"
-FOUND = "doc_id bigint, spans binary"
+
+
+def _fields(**types: str) -> T.StructType:
+    fields = T.StructType()
+    for name, type_ in types.items():
+        fields.add(name, type_)
+    return fields
+
+
+ASKS = _fields(bucket="integer", block="integer", triggers="binary")
+ANSWERS = _fields(block="integer", bucket="integer", shared="binary")
+PHRASES = _fields(bucket="integer", block="integer", docs="binary", starts="binary", strings="binary", bytes="binary", spans="binary")
+SPANS = _fields(block="integer", docs="binary", spans="binary")
+CUT = _fields(n_bytes="long", n_removed="long", n_spans="long", kept="binary")
 
 
 @dataclass
@@ -85,23 +102,6 @@ def parse(data: np.ndarray, offsets: np.ndarray, length: int) -> Phrases:
     return Phrases(np.searchsorted(offsets, start, side="right") - 1, start, end - start, h[at[start]])
 
 
-def _rows(bucket: np.ndarray, columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
-    """One row per bucket with its part of each column; the columns are in order of bucket."""
-    cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-    parts = [pa.array(bucket[cuts[:-1]].astype(np.int32))]
-    for column in columns:
-        parts.append(pa.array([column[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
-    return pa.RecordBatch.from_arrays(parts, names=names)
-
-
-def _per_doc(docs: np.ndarray, values: np.ndarray, name: str) -> pa.RecordBatch:
-    """One row per document with its values."""
-    order = np.argsort(docs, kind="stable")
-    docs, values = docs[order], values[order]
-    cuts = np.append(np.flatnonzero(np.append(True, docs[1:] != docs[:-1])) if len(docs) else [], len(docs)).astype(np.int64)
-    return pa.RecordBatch.from_arrays([pa.array(docs[cuts[:-1]], pa.int64()), pa.array([values[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())], names=["doc_id", name])
-
-
 def _join(column: pa.ChunkedArray, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), dtype=dtype)
 
@@ -141,108 +141,136 @@ def distinct_runs(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[n
     return first, group
 
 
-def shared_triggers(docs: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(doc_id, keys): the triggers of each document that another document has too, as 32-bit parts of their hashes."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, at = batch.column(0).to_numpy(), 0
-            for data, offsets in text_slices(batch.column(1), SLICE):
-                found = parse(data, offsets, length)
-                doc, key = ids[at + found.text], found.key
-                at += len(offsets) - 1
-                # In order of document, as long runs of one number take little room on their way.
-                order = np.lexsort((key, doc, key % np.uint64(buckets)))
-                doc, part, bucket = doc[order], (key >> np.uint64(32)).astype(np.uint32)[order], (key % np.uint64(buckets)).astype(np.int64)[order]
-                new = np.ones(len(doc), dtype=bool)
-                new[1:] = (part[1:] != part[:-1]) | (doc[1:] != doc[:-1]) | (bucket[1:] != bucket[:-1])
-                doc, part, bucket = doc[new], part[new], bucket[new]
-                if len(doc):
-                    yield _rows(bucket, [doc, part], ["bucket", "docs", "keys"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        doc, key = _join(table.column("docs"), np.int64), _join(table.column("keys"), np.uint32)
-        order = np.argsort(key, kind="stable")
-        doc, key = doc[order], key[order]
-        first = np.flatnonzero(np.append(True, key[1:] != key[:-1])) if len(key) else np.zeros(0, dtype=np.int64)
-        if len(first):
-            size = np.diff(np.append(first, len(key)))
-            several = np.repeat(np.minimum.reduceat(doc, first) != np.maximum.reduceat(doc, first), size)
-            doc, key = doc[several], key[several]
-        return pa.Table.from_batches([_per_doc(doc, key, "keys")])
-
-    asked = docs.mapInArrow(ask, ASKS)
-    return asked.groupBy("bucket").applyInArrow(answer, "doc_id bigint, keys binary")
-
-
-def with_values(docs: DataFrame, values: DataFrame, how: str) -> DataFrame:
-    """``docs`` joined with the values of its documents.
-
-    Null-safe, as Spark then plans the exchange of ``docs`` alike for inner and outer joins, and does it once for both.
-    """
-    values = values.withColumnRenamed("doc_id", "__doc_id")
-    return docs.join(values, docs["doc_id"].eqNullSafe(values["__doc_id"]), how).drop("__doc_id")
-
-
-def repeated_spans(docs: DataFrame, keys: DataFrame, length: int, buckets: int) -> DataFrame:
-    """(doc_id, spans): pairs of 64-bit start and end of bytes covered by strings that a smaller doc_id has too."""
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, at, known = batch.column(0).to_numpy(), 0, batch.column(2).to_pylist()
-            for data, offsets in text_slices(batch.column(1), SLICE):
-                found = parse(data, offsets, length)
-                own = [np.frombuffer(b"".join(k), dtype=np.uint32) for k in known[at : at + len(offsets) - 1]]
-                shared = np.repeat(np.arange(len(own), dtype=np.uint64), list(map(len, own))) << np.uint64(32) | np.concatenate(own)
-                kept = np.isin(found.text.astype(np.uint64) << np.uint64(32) | found.key >> np.uint64(32), shared)
-                text, start, strings, key = (x[kept] for x in (found.text, found.start, found.strings, found.key))
-                doc = ids[at + text]
-                at += len(offsets) - 1
-                bucket = (key % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
-                start, strings, doc, text = start[order], strings[order], doc[order], text[order]
-                # Bytes of the phrases, cut by bucket like everything else.
-                size = strings + length - 1
-                bucket = bucket[order]
-                if not len(bucket):
-                    continue
-                cuts = np.append(np.flatnonzero(np.diff(bucket, prepend=-1)), len(bucket))
-                flat, ends = data[ragged(start, size)], np.append(0, np.cumsum(size))
-                rows = _rows(bucket, [doc, (start - offsets[text]).astype(np.uint32), strings.astype(np.uint16)], ["bucket", "docs", "starts", "strings"])
-                yield rows.append_column("bytes", pa.array([flat[ends[a] : ends[b]].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()))
+class Block:
+    """The texts of one block, parsed, with its distinct triggers in order of bucket."""
+
+    def __init__(self, texts: pa.Table, length: int, buckets: int):
+        # A null id counts as the largest.
+        self.ids = texts.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
+        column = texts.column("text").cast(pa.large_binary()).combine_chunks()
+        self.data, self.offsets = next(text_slices(column, 1 << 62))
+        parts, at = [], 0
+        while at < len(self.ids):
+            end = max(at + 1, int(np.searchsorted(self.offsets, self.offsets[at] + SLICE, side="right")) - 1)
+            base = self.offsets[at]
+            found = parse(self.data[base : self.offsets[end] + 8], self.offsets[at : end + 1] - base, length)
+            parts.append((found.text + at, found.start + base, found.strings, found.key))
+            at = end
+        self.phrases = Phrases(*map(np.concatenate, zip(*parts)))
+        keys, trigger = np.unique(self.phrases.key, return_inverse=True)
+        bucket = (keys % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(bucket, kind="stable")
+        self.triggers, self.bucket = (keys[order] >> np.uint64(32)).astype(np.uint32), bucket[order]
+        place = np.empty(len(order), dtype=np.int64)
+        place[order] = np.arange(len(order))
+        self.trigger = place[trigger]
+
+
+def _runs(values: np.ndarray) -> np.ndarray:
+    """Where runs of equal values start, and the end of the last."""
+    return np.append(np.flatnonzero(np.append(True, values[1:] != values[:-1])), len(values)) if len(values) else np.zeros(1, dtype=np.int64)
+
+
+def _table(schema: T.StructType, **columns) -> pa.Table:
+    """A table of the given schema; columns not given are null."""
+    fields = to_arrow_schema(schema)
+    rows = len(next(iter(columns.values())))
+    return pa.table([pa.array(columns.get(f.name, [None] * rows), f.type) for f in fields], names=fields.names)
+
+
+def shared_triggers(dealt: DataFrame, length: int, buckets: int) -> DataFrame:
+    """(block, bucket, shared): one bit for each distinct trigger of a block, set if another block has it too."""
+
+    def ask(key: tuple, texts: pa.Table) -> pa.Table:
+        block = Block(texts, length, buckets)
+        cuts = _runs(block.bucket)
+        return _table(ASKS, bucket=block.bucket[cuts[:-1]], block=[key[0].as_py()] * (len(cuts) - 1), triggers=[block.triggers[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])])
+
+    def answer(asked: pa.Table) -> pa.Table:
+        triggers = [np.frombuffer(t, dtype=np.uint32) for t in asked.column("triggers").to_pylist()]
+        code, _ = pd.factorize(np.concatenate(triggers))
+        several = (np.bincount(code) > 1)[code]
+        ends = np.cumsum([0, *map(len, triggers)])
+        return _table(ANSWERS, block=asked.column("block").to_pylist(), bucket=asked.column("bucket").to_pylist(), shared=[np.packbits(several[a:b]).tobytes() for a, b in zip(ends[:-1], ends[1:])])
+
+    return dealt.groupBy("__block").applyInArrow(ask, ASKS).groupBy("bucket").applyInArrow(answer, ANSWERS)
+
+
+def repeated_spans(dealt: DataFrame, shared: DataFrame, length: int, buckets: int) -> DataFrame:
+    """(block, docs, spans): documents, and for each the 64-bit start and end of bytes that a smaller doc_id has too."""
+
+    def send(key: tuple, texts: pa.Table, answers: pa.Table) -> pa.Table:
+        if not texts.num_rows or not answers.num_rows:
+            return _table(PHRASES, bucket=[])
+        block = Block(texts, length, buckets)
+        several = np.zeros(len(block.triggers), dtype=bool)
+        for bucket, bits in zip(answers.column("bucket").to_pylist(), answers.column("shared").to_pylist()):
+            a, b = np.searchsorted(block.bucket, [bucket, bucket + 1])
+            several[a:b] = np.unpackbits(np.frombuffer(bits, dtype=np.uint8), count=b - a)
+        found, docs = block.phrases, block.ids[block.phrases.text]
+        least, most = np.full(len(several), np.iinfo(np.int64).max), np.full(len(several), np.iinfo(np.int64).min)
+        np.minimum.at(least, block.trigger, docs)
+        np.maximum.at(most, block.trigger, docs)
+        kept = np.flatnonzero((several | (least < most))[block.trigger])
+        kept = kept[np.argsort(docs[kept], kind="stable")]
+        doc, at, size, bucket = docs[kept], found.start[kept], found.strings[kept] + length - 1, block.bucket[block.trigger[kept]]
+        start = at - block.offsets[found.text[kept]]
+        # In order of document, the first of equal phrases is that of the first document.
+        first, phrase = distinct_runs(block.data, at, size)
+        later = doc > doc[first[phrase]]
+        spans = np.stack([start, start + size], axis=1)[later]
+        own = _table(PHRASES, bucket=[key[0].as_py()], block=[key[0].as_py()], docs=[doc[later].tobytes()], spans=[spans.tobytes()])
+        rows = np.flatnonzero(~later)
+        rows = rows[np.argsort(bucket[rows], kind="stable")]
+        cuts = _runs(bucket[rows])
+        parts = [rows[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+        return pa.concat_tables([own, _table(
+            PHRASES, bucket=[bucket[r[0]] for r in parts], block=[key[0].as_py()] * len(parts), docs=[doc[r].tobytes() for r in parts],
+            starts=[start[r].astype(np.uint32).tobytes() for r in parts], strings=[(size[r] - length + 1).astype(np.uint16).tobytes() for r in parts],
+            bytes=[pa.compress(block.data[ragged(at[r], size[r])].tobytes(), "zstd", asbytes=True) for r in parts],
+        )])
 
     def order_strings(table: pa.Table) -> pa.Table:
+        known = table.filter(table.column("spans").is_valid()).select(["block", "docs", "spans"])
+        table = table.filter(table.column("spans").is_null())
+        if not table.num_rows:
+            return known
         doc, start = _join(table.column("docs"), np.int64), _join(table.column("starts"), np.uint32).astype(np.int64)
-        strings = _join(table.column("strings"), np.uint16).astype(np.int64)
-        data = np.frombuffer(b"".join([*table.column("bytes").to_pylist(), bytes(8)]), dtype=np.uint8)
+        counts = [np.frombuffer(s, dtype=np.uint16) for s in table.column("strings").to_pylist()]
+        block = np.repeat(np.arange(len(counts)), list(map(len, counts)))
+        room = [int(c.sum(dtype=np.int64)) + len(c) * (length - 1) for c in counts]
+        strings = np.concatenate(counts).astype(np.int64)
+        data = b"".join([*(pa.decompress(b, n, "zstd", asbytes=True) for b, n in zip(table.column("bytes").to_pylist(), room)), bytes(8)])
+        data = np.frombuffer(data, dtype=np.uint8)
         size = strings + length - 1
         at = np.cumsum(size) - size
         # The dictionary: each distinct phrase once, with the first document that has it.
         first, phrase = distinct_runs(data, at, size)
         owner = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(owner, phrase, doc)
-        # All strings of the dictionary in order, so that equal ones meet.
+        # All strings of the dictionary, equal ones together.
         place = ragged(at[first], strings[first])
         _, group = distinct_runs(data, place, np.full(len(place), length))
         whose = np.repeat(owner, strings[first])
         earliest = np.full(int(group.max(initial=-1)) + 1, np.iinfo(np.int64).max)
         np.minimum.at(earliest, group, whose)
         earliest = earliest[group]
-        # Back to every document's phrases: a string goes if its first document is an earlier one.
+        # Back to the blocks' phrases: a string goes if its first document is an earlier one.
         begin = np.cumsum(strings[first]) - strings[first]
         each = ragged(begin[phrase], strings)
         row = np.repeat(np.arange(len(doc)), strings)
         gone = earliest[each] < doc[row]
-        new = np.append(True, row[1:] != row[:-1]) if len(row) else gone
+        new = np.append(True, row[1:] != row[:-1])
         from_ = np.flatnonzero(gone & (new | ~np.append(False, gone[:-1])))
-        to = np.flatnonzero(gone & np.append(new[1:] | ~gone[1:], True)[: len(gone)])
+        to = np.flatnonzero(gone & (np.append(new[1:], True) | ~np.append(gone[1:], False)))
         base = start - (np.cumsum(strings) - strings)
         spans = np.stack([base[row[from_]] + from_, base[row[to]] + to + length], axis=1)
-        return pa.Table.from_batches([_per_doc(doc[row[from_]], spans, "spans")])
+        docs, cuts = doc[row[from_]], np.searchsorted(block[row[from_]], np.arange(len(counts) + 1))
+        ends = list(zip(cuts[:-1], cuts[1:]))
+        return pa.concat_tables([known, _table(SPANS, block=table.column("block").to_pylist(), docs=[docs[a:b].tobytes() for a, b in ends], spans=[spans[a:b].tobytes() for a, b in ends])])
 
-    asked = with_values(docs, keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "inner")
-    asked = asked.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "keys")
-    return asked.mapInArrow(send, PHRASES).groupBy("bucket").applyInArrow(order_strings, FOUND)
+    asked = dealt.groupBy("__block").cogroup(shared.groupBy("block")).applyInArrow(send, PHRASES)
+    return asked.groupBy("bucket").applyInArrow(order_strings, SPANS)
 
 
 def character_bounds(body: pa.Buffer, spans: np.ndarray) -> np.ndarray:
@@ -256,7 +284,19 @@ def character_bounds(body: pa.Buffer, spans: np.ndarray) -> np.ndarray:
     return np.stack([start, end], axis=1)
 
 
-def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut", whole_characters: bool = False) -> DataFrame:
+def without(body: pa.Buffer, spans: np.ndarray) -> tuple[int, int, bytes]:
+    """How many bytes the spans cover, in how many runs, and the bytes that remain."""
+    if not len(spans):
+        return 0, 0, body.to_pybytes()
+    spans = spans[np.argsort(spans[:, 0])]
+    reach = np.maximum.accumulate(spans[:, 1])
+    apart = np.append(True, spans[1:, 0] > reach[:-1])
+    start, end = spans[apart, 0], reach[np.append(apart[1:], True)]
+    view = memoryview(body)
+    return int((end - start).sum()), len(start), b"".join([view[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), len(body)])])
+
+
+def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut", whole_characters: bool = False, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with the struct (n_bytes, n_removed, n_spans, kept) as the column ``into``, in place of a column of that name.
 
     ``kept`` is the text without the bytes covered by strings of ``length`` bytes
@@ -264,36 +304,31 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50, into: str = "cut
 
     It is binary, as a passage may end within a character. With
     ``whole_characters``, what remains of such a character is removed too. Null texts count
-    as empty. Repeats within one document stay. ``length`` is 24 to 10,000.
+    as empty, and a null doc_id as the largest. Repeats within one document stay, and so do rows
+    repeated with their doc_id. ``length`` is 24 to 10,000. A task holds about ``block_bytes`` of text at a time.
     """
     if not 24 <= length <= 10_000:
         raise ValueError("passages have 24 to 10,000 bytes")
     spark = docs.sparkSession
-    buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    spans = repeated_spans(docs.select("doc_id", "text"), shared_triggers(texts, length, buckets), length, buckets)
-    spans = spans.groupBy("doc_id").agg(F.collect_list("spans").alias("__spans"))
-
-    @F.arrow_udf("struct<n_bytes: bigint, n_removed: bigint, n_spans: bigint, kept: binary>")
-    def cut(text: pa.Array, spans: pa.Array) -> pa.Array:
-        sizes, removed, runs, kept = [], [], [], []
-        for body, found in zip(text.cast(pa.binary()), spans):
-            body, found = body.as_buffer(), found.as_py()
-            sizes.append(len(body))
-            if not found:
-                removed.append(0), runs.append(0), kept.append(body.to_pybytes())
-                continue
-            pairs = np.frombuffer(b"".join(found), dtype=np.int64).reshape(-1, 2)
-            if whole_characters:
-                pairs = character_bounds(body, pairs)
-            pairs = pairs[np.argsort(pairs[:, 0])]
-            reach = np.maximum.accumulate(pairs[:, 1])
-            apart = np.append(True, pairs[1:, 0] > reach[:-1])
-            start, end = pairs[apart, 0], reach[np.append(apart[1:], True)]
-            view, whole = memoryview(body), len(body)
-            removed.append(int((end - start).sum())), runs.append(len(start))
-            kept.append(b"".join([view[a:b] for a, b in zip([0, *end.tolist()], [*start.tolist(), whole])]))
-        return pa.StructArray.from_arrays([pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(runs, pa.int64()), pa.array(kept, pa.binary())], names=["n_bytes", "n_removed", "n_spans", "kept"])
-
-    found = with_values(docs, spans, "left").withColumn(into, cut(F.coalesce("text", F.lit("")), "__spans"))
-    return found.select(*[c for c in docs.columns if c != into], into)
+    volume = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    blocks = max(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), -(-volume // block_bytes))
+    dealt = docs.withColumn("__block", F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).cast("int"))
+    spans = repeated_spans(dealt, shared_triggers(dealt, length, blocks), length, blocks)
+    names = [c for c in docs.columns if c != into]
+    schema = T.StructType([*(docs.schema[c] for c in names), T.StructField(into, CUT)])
+
+    def cut(texts: pa.Table, found: pa.Table) -> pa.Table:
+        ids = texts.column("doc_id").cast(pa.int64()).fill_null(np.iinfo(np.int64).max).to_numpy()
+        doc, spans = _join(found.column("docs"), np.int64), _join(found.column("spans"), np.int64).reshape(-1, 2)
+        order = np.argsort(doc, kind="stable")
+        doc, spans = doc[order], spans[order]
+        rows = []
+        for body, a, b in zip(texts.column("text").cast(pa.large_binary()).fill_null(b""), np.searchsorted(doc, ids), np.searchsorted(doc, ids, side="right")):
+            body = body.as_buffer()
+            rows.append((len(body), *without(body, character_bounds(body, spans[a:b]) if whole_characters and a < b else spans[a:b])))
+        fields = to_arrow_schema(schema)
+        parts = [pa.array(values, f.type) for values, f in zip(zip(*rows) if rows else [[]] * 4, fields.field(into).type)]
+        result = pa.StructArray.from_arrays(parts, fields=list(fields.field(into).type))
+        return pa.table([*(texts.column(c).cast(fields.field(c).type) for c in names), result], names=fields.names)
+
+    return dealt.groupBy("__block").cogroup(spans.groupBy("block")).applyInArrow(cut, schema)
