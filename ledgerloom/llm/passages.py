@@ -13,12 +13,13 @@ Documents are dealt to blocks by their ids, and triggers to buckets by their has
    one document only are dropped, and with them most of the text.
 2. A block keeps each remaining phrase once, for its first document; later documents of
    the block lose theirs at once. So a passage in very many documents leaves a block once.
-   The buckets merge the dictionaries of all blocks, bring their equal strings together
-   and find the first document of each.
+   The buckets merge the dictionaries of all blocks and order them by suffix arrays. Strings that
+   agree in ``length`` bytes are neighbours there, and the parse tells the first document of each.
 3. Every block is told which strings its documents lose.
 
 Texts are shuffled once, for all three steps. Blocks and buckets grow in number with the
-text, not in size. Strings meet by a 64-bit hash and are then compared byte by byte.
+text, not in size. Equal phrases meet by a 64-bit hash and are then compared byte by byte. A string
+ends before its phrase does, so what follows a phrase in the parse never decides the order.
 """
 
 from __future__ import annotations
@@ -141,6 +142,28 @@ def distinct_runs(data: np.ndarray, at: np.ndarray, size: np.ndarray) -> tuple[n
     return first, group
 
 
+def suffix_array(data: np.ndarray, places: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places in order of the ``depth`` bytes from each, and which of them differ from the one before.
+
+    Sorts by eight bytes at a time; only places that are still equal go on to the next eight. ``depth`` is 8 or more.
+    """
+    words = np.ndarray(shape=(len(data) - 7,), dtype=">u8", buffer=data, strides=(1,))
+    word = words[places].astype(np.uint64)
+    order = np.argsort(word)
+    word = word[order]
+    new = np.append(True, word[1:] != word[:-1])[: len(order)]
+    for at in [*range(8, depth - 8, 8), depth - 8]:
+        tied = np.flatnonzero(~new | ~np.append(new[1:], True)[: len(new)])
+        if not len(tied):
+            break
+        group, rows = np.cumsum(new[tied]), order[tied]
+        word = words[places[rows] + at].astype(np.uint64)
+        again = np.lexsort((word, group))
+        word, order[tied] = word[again], rows[again]
+        new[tied[1:]] |= word[1:] != word[:-1]
+    return order, new
+
+
 class Block:
     """The texts of one block, parsed, with its distinct triggers in order of bucket."""
 
@@ -248,13 +271,11 @@ def repeated_spans(dealt: DataFrame, shared: DataFrame, length: int, buckets: in
         first, phrase = distinct_runs(data, at, size)
         owner = np.full(len(first), np.iinfo(np.int64).max)
         np.minimum.at(owner, phrase, doc)
-        # All strings of the dictionary, equal ones together.
-        place = ragged(at[first], strings[first])
-        _, group = distinct_runs(data, place, np.full(len(place), length))
-        whose = np.repeat(owner, strings[first])
-        earliest = np.full(int(group.max(initial=-1)) + 1, np.iinfo(np.int64).max)
-        np.minimum.at(earliest, group, whose)
-        earliest = earliest[group]
+        # The dictionary's suffix array has equal strings side by side.
+        order, new = suffix_array(data, ragged(at[first], strings[first]), length)
+        least = np.minimum.reduceat(np.repeat(owner, strings[first])[order], np.flatnonzero(new))
+        earliest = np.empty(len(order), dtype=np.int64)
+        earliest[order] = np.repeat(least, np.diff(_runs(np.cumsum(new))))
         # Back to the blocks' phrases: a string goes if its first document is an earlier one.
         begin = np.cumsum(strings[first]) - strings[first]
         each = ragged(begin[phrase], strings)

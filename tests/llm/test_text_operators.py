@@ -235,3 +235,28 @@ def test_scores_on_labels_that_were_held_out(spark):
     assert counts[1, True] > 0.75 * (counts[1, True] + counts.get((1, False), 0))
     assert counts.get((0, True), 0) < 0.03 * counts[0, False]
     assert zlib.crc32(b"7") % 4 == spark.range(7, 8).select(F.crc32(F.col("id").cast("string").cast("binary")) % 4).first()[0]
+
+
+def test_suffixes_are_ordered_by_their_bytes():
+    random = np.random.default_rng(6)
+    data = np.append(random.integers(0, 2, 900, dtype=np.uint8) * 255, np.zeros(8, dtype=np.uint8))
+    places = np.concatenate([random.integers(0, 850, 2000), np.arange(850)])
+    for depth in (8, 13, 24, 50):
+        order, new = passages.suffix_array(data, places, depth)
+        found = [data[p : p + depth].tobytes() for p in places[order]]
+        assert found == sorted(found) and len(set(order.tolist())) == len(places)
+        assert new.tolist() == [i == 0 or found[i] != found[i - 1] for i in range(len(found))]
+
+
+def test_passages_across_many_blocks(spark):
+    pick = random.Random(8)
+    # Made up for the test: short words, so that many strings are almost equal, and one passage in a third of all texts.
+    lines = [" ".join(pick.choices(["so", "la", "ti", "é"], k=40)) for _ in range(30)]
+    texts = [" ".join(pick.choices(lines, k=3) + [SHARED] * (i % 3 == 0))[pick.randrange(60) :] for i in range(300)]
+    rows = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id int, text string")
+    cuts = {r["doc_id"]: r["cut"] for r in passages.remove_repeated_passages(rows, block_bytes=1000).collect()}
+    seen = {}
+    for i, text in enumerate(texts):
+        body = text.encode()
+        gone = {b for at in range(len(body) - 49) if seen.setdefault(body[at : at + 50], i) < i for b in range(at, at + 50)}
+        assert bytes(cuts[i]["kept"]) == bytes(b for at, b in enumerate(body) if at not in gone)
