@@ -45,3 +45,23 @@ def with_previous(
             prefix + c, F.when(F.col("__rn") == 1, F.col(f"__before.{c}")).otherwise(F.col(prefix + c))
         )
     return out.drop("__bucket", "__rn", "__before")
+
+
+def numbered(df: DataFrame, keys: list[str], order: list[Column], into: str) -> DataFrame:
+    """Adds each row's place (from 1) within its key as ``into``; without keys, among all rows.
+
+    Rows are dealt to tasks by ranges of ``order``, numbered there and moved on by the rows
+    in earlier ranges, so a key may hold any share of them. Equal rows may be numbered either way.
+    """
+    dealt = df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()).checkpoint()
+    counts = dealt.groupBy(*keys, "__range").agg(F.count(F.lit(1)).alias("__rows"))
+    before = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0)))
+    if keys:
+        counts = counts.select(*[F.col(k).alias(f"__{k}") for k in keys], F.col("__range").alias("__in"), "__before")
+        same = [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys]
+    else:
+        counts, same = counts.select(F.col("__range").alias("__in"), "__before"), []
+    joined = dealt.join(counts, [F.col("__range") == F.col("__in"), *same])
+    place = F.row_number().over(Window.partitionBy(*keys, "__range").orderBy(*order)) + F.col("__before")
+    return joined.withColumn(into, place.cast("long")).select(*df.columns, into)
