@@ -52,13 +52,14 @@ def parse_play_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_payloads(payloads: DataFrame) -> DataFrame:
-    """Status (null_body, malformed, empty, ok), item count, and the earlier payload a body repeats."""
+    """Status (null_body, malformed, empty, ok), item count, first and last play, and the earlier payload a body repeats."""
     shape = F.from_json("body", PL.SHAPE_SCHEMA)["items"]
+    times = F.transform("shape", lambda item: X.parse_iso_utc(F.get_json_object(item, "$.played_at")))
     staged = payloads.select(
         "payload_id", "listener_id", "fetched_at", shape.alias("shape"),
         F.when(F.col("body").isNotNull(), F.sha2("body", 256)).alias("digest"),
         F.length("body").alias("body_length"),
-    )
+    ).select("*", F.array_min(times).alias("earliest"), F.array_max(times).alias("latest"))
     status = (
         F.when(F.col("digest").isNull(), F.lit("null_body"))
         .when(F.col("shape").isNull(), F.lit("malformed"))
@@ -79,12 +80,14 @@ def validate_payloads(payloads: DataFrame) -> DataFrame:
         F.when(status.isin("ok", "empty"), F.size("shape")).cast("int").alias("items"),
         F.when(F.col("first_id") != F.col("payload_id"), F.col("first_id")).alias("duplicate_of"),
         "fetched_at",
+        "earliest",
+        "latest",
     )
 
 
 def payload_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each landed payload: readable, empty or broken, and whether it repeats an earlier response."""
-    return validate_payloads(T.play_payloads(spark, tables_dir)).drop("fetched_at")
+    return validate_payloads(T.play_payloads(spark, tables_dir)).drop("fetched_at", "earliest", "latest")
 
 
 def play_rows(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame:
@@ -320,16 +323,8 @@ def missed_play_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each poll's predecessor comes from ``with_previous`` bucketed by poll day,
     so a listener with a large share of all polls is not ordered in one task.
     """
-    payloads = T.play_payloads(spark, tables_dir)
-    checks = validate_payloads(payloads).where((F.col("status") == "ok") & F.col("duplicate_of").isNull())
-    items = PL.payload_items(payloads.join(checks.select("payload_id"), "payload_id", "left_semi"))
-    per_payload = (
-        items.select("payload_id", X.parse_iso_utc(F.col("item.played_at")).alias("t"))
-        .groupBy("payload_id")
-        .agg(F.min("t").alias("earliest"), F.max("t").alias("latest"))
-        .where(F.col("earliest").isNotNull())
-    )
-    polls = checks.join(per_payload, "payload_id").select("listener_id", "payload_id", "fetched_at", "items", "earliest", "latest")
+    checks = validate_payloads(T.play_payloads(spark, tables_dir))
+    polls = checks.where((F.col("status") == "ok") & F.col("duplicate_of").isNull() & F.col("earliest").isNotNull())
     seq = with_previous(polls, ["listener_id"], ["fetched_at", "payload_id"], F.to_date("fetched_at"), ["payload_id", "latest"])
     gaps = seq.where(
         F.col("prev_payload_id").isNotNull() & (F.col("items") == POLL_LIMIT) & (F.col("earliest") > F.col("prev_latest"))
