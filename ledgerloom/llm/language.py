@@ -114,7 +114,9 @@ def identify(texts: DataFrame, model: TextModel, key: str = "doc_id", smoothing:
 
     The language is ``und`` if even the best one explains the text far worse than
     evenly spread bytes do. Null declared languages and hosts add no evidence of
-    their own; a text without words gets the likeliest language of its host.
+    their own; a text without words gets the likeliest language of its host, and
+    ``und`` as its ``text_language``. What a text shows of its host counts for the
+    host's other texts only.
     """
     many = len(model.languages)
     if not many:
@@ -122,32 +124,39 @@ def identify(texts: DataFrame, model: TextModel, key: str = "doc_id", smoothing:
     parts = F.split(F.coalesce("host", F.lit("")), r"\.")
     levels = {"suffix": F.element_at(parts, -1), "site": F.array_join(F.slice(parts, -F.least(F.size(parts), F.lit(2)), 2), "."), "host": F.coalesce("host", F.lit(""))}
     read = texts.select(key, F.lower(F.substring("declared", 1, 2)).alias("declared"), *[v.alias(k) for k, v in levels.items()], text_evidence(model, "text").alias("e"))
-    read = stored(read.withColumn("best", F.array_position("e", F.array_max("e")).cast("int")).withColumn("spoken", F.array_max("e") >= UNSPOKEN), "languages")
+    read = read.withColumn("best", F.array_position("e", F.array_max("e")).cast("int")).withColumn("spoken", F.array_max("e") >= UNSPOKEN)
+    # A text without letters tells nothing, so it has no vote.
+    read = stored(read.withColumn("votes", F.col("spoken") & (F.array_max("e") > F.array_min("e"))), "languages")
 
-    def tally(*by: str) -> DataFrame:
+    chosen = [F.col("votes") & (F.col("best") == i + 1) for i in range(many)]
+    counts = F.array(*[F.count_if(c).cast("double") for c in chosen])
+    own = F.array(*[c.cast("double") for c in chosen])
+    total = read.agg(counts.alias("n"), F.count_distinct("declared").alias("kinds")).first()
+    everyone = F.array(*map(F.lit, total["n"]))
+
+    def tally(name: str, *by: str) -> DataFrame:
         """Per group the number of texts in each language."""
-        sums = F.array(*[F.count_if(F.col("spoken") & (F.col("best") == i + 1)).cast("double") for i in range(many)])
-        return read.groupBy(*by).agg(sums.alias("n"))
-
-    def share(own: str, above: str) -> Column:
-        total = F.aggregate(own, F.lit(0.0), lambda a, b: a + b)
-        return F.zip_with(own, above, lambda n, p: (n + p * smoothing) / (total + smoothing))
-
-    even = F.array_repeat(F.lit(1.0 / many), many)
-    prior = tally().withColumn("even", even).select(share("n", "even").alias("p"))
-    for level, above in (("suffix", []), ("site", ["suffix"]), ("host", ["site", "suffix"])):
-        counts = tally(level, *above)
-        joined = counts.crossJoin(F.broadcast(prior)) if not above else counts.join(prior, above)
-        prior = joined.select(level, *above, share("n", "p").alias("p"))
-    declared = tally("declared")
-    totals = declared.agg(F.array(*[F.sum(F.element_at("n", i + 1)) for i in range(many)]).alias("all"), F.count(F.lit(1)).alias("kinds"))
-    speaks = F.zip_with("n", "all", lambda n, t: F.log((n + 0.5) / (t + F.col("kinds") * 0.5)))
-    declared = declared.crossJoin(F.broadcast(totals)).select("declared", speaks.alias("d"))
-
-    known = read.join(prior, ["host", "site", "suffix"]).join(declared, "declared", "left")
-    none = F.array_repeat(F.lit(0.0), many)
-    logs = F.zip_with(F.zip_with("e", F.coalesce("d", none), lambda a, b: a + b), "p", lambda a, p: a + F.log(p))
-    scored = known.select(key, "best", "spoken", logs.alias("l"))
+        return read.groupBy(*by).agg(counts.alias(name))
+
+    def others(votes: Column) -> Column:
+        """The votes without the text's own, which its evidence already counts."""
+        return F.zip_with(votes, own, lambda n, o: n - o)
+
+    def share(votes: Column, above: Column) -> Column:
+        total = F.aggregate(votes, F.lit(0.0), lambda a, n: a + n)
+        return F.zip_with(votes, above, lambda n, p: (n + p * smoothing) / (total + smoothing))
+
+    hosts = tally("by_host", "host", "site", "suffix").join(tally("by_site", "site", "suffix"), ["site", "suffix"]).join(tally("by_suffix", "suffix"), "suffix")
+    known = read.join(hosts, ["host", "site", "suffix"]).join(tally("by_declared", "declared"), "declared", "left")
+    prior = F.array_repeat(F.lit(1.0 / many), many)
+    for votes in (everyone, F.col("by_suffix"), F.col("by_site"), F.col("by_host")):
+        prior = share(others(votes), prior)
+    # Declaring nothing is one more kind of declaration.
+    kinds = total["kinds"] + 1
+    speaks = F.zip_with(others(F.col("by_declared")), others(everyone), lambda n, t: F.log((n + 0.5) / (t + kinds * 0.5)))
+    speaks = F.coalesce(speaks, F.array_repeat(F.lit(0.0), many))
+    logs = F.zip_with(F.zip_with("e", speaks, lambda a, b: a + b), prior, lambda a, p: a + F.log(p))
+    scored = known.select(key, "best", "spoken", "votes", logs.alias("l"))
     names = F.array(*map(F.lit, model.languages))
     top = F.array_max("l")
     chance = 1 / F.aggregate("l", F.lit(0.0), lambda a, x: a + F.exp(x - top))
@@ -155,7 +164,7 @@ def identify(texts: DataFrame, model: TextModel, key: str = "doc_id", smoothing:
         key,
         F.when(F.col("spoken"), F.element_at(names, F.array_position("l", top).cast("int"))).otherwise(UNKNOWN).alias("language"),
         F.when(F.col("spoken"), chance).otherwise(0.0).alias("probability"),
-        F.when(F.col("spoken"), F.element_at(names, F.col("best"))).otherwise(UNKNOWN).alias("text_language"),
+        F.when(F.col("votes"), F.element_at(names, F.col("best"))).otherwise(UNKNOWN).alias("text_language"),
     )
 
 

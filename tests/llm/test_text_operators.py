@@ -218,6 +218,18 @@ def test_language_weighs_all_evidence(spark, no_docs):
     assert language.identify(none, model).count() == 0
 
 
+def test_a_text_does_not_vote_for_itself(spark):
+    # Made up for the test: a hundred texts of each language, one text on a host of its own, and two empty ones.
+    texts = [(i, ("lorem dolor " if i % 2 else "kyrk wyxz ") * 5, "la" if i % 2 else "xx") for i in range(200)]
+    model = language.fit_text_model(spark.createDataFrame(texts, "doc_id bigint, text string, lang string"))
+    rows = [(i, t, None, "many.org") for i, t, _ in texts] + [(900, "lorem dolor", None, "one.net"), (901, "", None, "none.com"), (902, "", None, "none.com")]
+    found = {r["doc_id"]: r for r in language.identify(spark.createDataFrame(rows, "doc_id bigint, text string, declared string, host string"), model).collect()}
+    evidence = spark.createDataFrame([("lorem dolor",)], "text string").select(language.text_evidence(model, "text")).first()[0]
+    # The others are a hundred texts of each language, so its own evidence alone decides how sure it is.
+    assert found[900]["probability"] == pytest.approx(1 / (1 + np.exp(evidence[1] - evidence[0])))
+    assert found[901]["text_language"] == "und" and found[901]["probability"] == pytest.approx(0.5, abs=0.01)
+
+
 def test_every_labelled_language_is_learned(spark):
     # Made up for the test: many texts and copies of one language, one text of another, and one that has long texts only.
     rows = [(f"kyrk wyxz {i} zwak {'qw' * (i % 7)}", "xx") for i in range(300)] + [("kyrk wyxz", "xx")] * 300
