@@ -25,11 +25,12 @@ def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_
     """A stored table as a stream of its files, whether it is one file or a folder of part files.
 
     The schema comes from the stored table; it is never inferred by the stream.
+    A stream takes a single file only by a pattern, so the name is given as one that fits nothing else.
     """
     reader = spark.readStream.schema(read_table(spark, tables_dir, name).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name) + "*")
+    return reader.parquet(table_path(tables_dir, name).removesuffix(".parquet") + "[.]parquet")
 
 
 def raw_postings(spark: SparkSession, tables_dir: str) -> DataFrame:

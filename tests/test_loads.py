@@ -18,7 +18,9 @@ TABLES = ("statement_files", "raw_postings", "ledger_entries", "category_rules",
 def as_folders(spark, tables_dir):
     root = new_run_folder(spark, "folder-tables")
     for name in TABLES:
-        T.read_table(spark, tables_dir, name).repartition(3).write.parquet(T.table_path(root, name))
+        table = T.read_table(spark, tables_dir, name).repartition(3)
+        table.write.parquet(T.table_path(root, name))
+        table.write.parquet(T.table_path(root, name) + ".old")
     return root
 
 
