@@ -147,6 +147,8 @@ def identify(texts: DataFrame, model: TextModel, key: str = "doc_id", smoothing:
         return F.zip_with(votes, above, lambda n, p: (n + p * smoothing) / (total + smoothing))
 
     hosts = tally("by_host", "host", "site", "suffix").join(tally("by_site", "site", "suffix"), ["site", "suffix"]).join(tally("by_suffix", "suffix"), "suffix")
+    # Stored, so that the join has exchanges of its own, whose tasks Spark can split for a host with very many texts.
+    hosts = stored(hosts, "hosts")
     known = read.join(hosts, ["host", "site", "suffix"]).join(tally("by_declared", "declared"), "declared", "left")
     prior = F.array_repeat(F.lit(1.0 / many), many)
     for votes in (everyone, F.col("by_suffix"), F.col("by_site"), F.col("by_host")):
