@@ -26,6 +26,7 @@ from ledgerloom.llm.stored import stored
 BEGINNINGS = (3, 4, 5, 6)
 FEATURES = len(BEGINNINGS) + 1
 SEEN = 0.1  # Less likely words don't count for a document: thousands of them would add up.
+SLICE = 1 << 20  # Bytes of text scored at once; each takes some 40 bytes of memory meanwhile.
 LEAST = 3  # Separate toxic training documents that must hold a toxic word or beginning.
 SPANS = "struct<score: double, spans: array<struct<start: int, end: int>>>"
 
@@ -230,7 +231,7 @@ class Scorer:
 
     def score(self, column: pa.Array) -> pa.Array:
         out = []
-        for data, offsets in text_slices(column):
+        for data, offsets in text_slices(column, SLICE):
             starts, before = chunk_bounds(data, offsets, CUT)
             ends = np.append(starts[1:], offsets[-1])
             emission, counts = self.table.look_up(data, starts, ends)
