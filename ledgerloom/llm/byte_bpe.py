@@ -103,7 +103,8 @@ class ByteBpe:
 
     def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of consecutive runs of texts, ``end_id`` after each text, and where each text's ids start and the last ones end."""
-        for data, offsets in text_slices(column):
+        # Small slices, as each takes some 40 times its size in memory.
+        for data, offsets in text_slices(column, 1 << 20):
             starts, before = self._part_added(data, offsets, *chunk_bounds(data, offsets, CUT))
             ids, counts = self.table.look_up(data, starts, np.append(starts[1:], offsets[-1]))
             total = np.concatenate([[0], np.cumsum(counts)])[before]
