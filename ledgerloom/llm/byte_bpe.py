@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from ledgerloom.llm.chunks import ChunkTable, chunk_bounds, ragged, text_slices
+from ledgerloom.llm.chunks import SLICE_BYTES, ChunkTable, chunk_bounds, ragged, text_slices
 
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -101,10 +101,12 @@ class ByteBpe:
         starts = np.flatnonzero(mark)
         return starts, np.searchsorted(starts, offsets)
 
-    def encode(self, column: pa.Array, end_id: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of consecutive runs of texts, ``end_id`` after each text, and where each text's ids start and the last ones end."""
-        # Small slices, as each takes some 40 times its size in memory.
-        for data, offsets in text_slices(column, 1 << 20):
+    def encode(self, column: pa.Array, end_id: int, limit: int = SLICE_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of consecutive runs of texts, ``end_id`` after each text, and where each text's ids start and the last ones end.
+
+        A run has about ``limit`` bytes of text and takes some 40 times as much memory meanwhile.
+        """
+        for data, offsets in text_slices(column, limit):
             starts, before = self._part_added(data, offsets, *chunk_bounds(data, offsets, CUT))
             ids, counts = self.table.look_up(data, starts, np.append(starts[1:], offsets[-1]))
             total = np.concatenate([[0], np.cumsum(counts)])[before]

@@ -35,7 +35,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, end_id: int, capacity: int) -
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for ids, bounds in byte_bpe(vocabulary).encode(batch.column(1), end_id):
+            for ids, bounds in byte_bpe(vocabulary).encode(batch.column(1), end_id, limit=1 << 20):
                 n = np.diff(bounds)
                 parts = -(-n // capacity)
                 first = n - (parts - 1) * capacity
