@@ -7,6 +7,7 @@ from decimal import Decimal
 from ledgerloom.plans import ledger_load, listening_year
 from ledgerloom.sources import landed
 from ledgerloom.sources import tables as T
+from ledgerloom.streaming import folders
 
 
 def land(root, path, body):
@@ -62,3 +63,29 @@ def test_a_year_of_listening_from_response_files(spark, tmp_path):
         (5, 2022, 2, 2, "a", "name a", 1, "x", "name x", 1),
         (5, 2023, 3, 1, "c", "name c", 2, "x", "name x", 2),
     ]
+
+
+def test_many_small_downloads_are_stored_together(spark, tmp_path):
+    for number in range(40):
+        land(tmp_path, f"account_id=7/file_id={number}/stmt.csv", b"x")
+    files = landed.statement_folder(spark, str(tmp_path))
+    assert len(files.inputFiles()) < 10
+    assert sorted(r["file_id"] for r in files.collect()) == list(range(40))
+    assert all(spark.conf.get(key, None) is None for key in landed.SMALL_FILES)
+
+
+def test_a_stream_loads_small_files_together_whose_names_carry_their_fields(spark, tmp_path):
+    for number in range(40):
+        land(tmp_path / "in", f"account_id=7,file_id={number},landed_at=1700000000000001,Chase 1.csv", b"x")
+    loads = []
+    stream = landed.as_statements(landed.file_stream(spark, str(tmp_path / "in"), landed.DOWNLOADS))
+    folders.take_new(stream, lambda files: loads.append((len(files.inputFiles()), files.collect())), str(tmp_path / "checkpoint"))
+    [(stored, rows)] = loads
+    assert stored < 10
+    stamp = dt.datetime(2023, 11, 14, 22, 13, 20, 1)
+    assert sorted(map(tuple, rows)) == [(number, 7, "Chase 1.csv", stamp, "x") for number in range(40)]
+
+
+def test_names_of_responses_carry_their_fields(spark, tmp_path):
+    land(tmp_path, "listener_id=5,payload_id=3,fetched_at=1700000000000001,plays.json", b"{}")
+    assert [tuple(r) for r in landed.payload_folder(spark, str(tmp_path)).collect()] == [(3, 5, dt.datetime(2023, 11, 14, 22, 13, 20, 1), "{}")]
