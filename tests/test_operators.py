@@ -57,3 +57,12 @@ def test_rows_with_new_keys_and_top_k(spark):
     assert sorted((r["k"], r["rank"], r["id"]) for r in ranked) == sorted(
         (k, i + 1, v) for k, ids in by_key.items() for i, v in enumerate(ids[:3])
     )
+
+
+def test_keys_are_shuffled_and_not_sent_through_the_driver(spark):
+    batch = spark.sql("SELECT * FROM VALUES (1, 'a'), (NULL, 'a'), (2, 'b') AS t(owner, k)")
+    stored = spark.sql("SELECT * FROM VALUES (NULL, 'a'), (2, 'a') AS t(owner, k)")
+    new = rows_with_new_keys(batch, stored, ["k"], ["owner"])
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("SortMergeJoin") == 2 and "Broadcast" not in plan
+    assert sorted(map(tuple, new.collect())) == [(1, "a"), (2, "b")]
