@@ -89,3 +89,11 @@ def test_a_stream_loads_small_files_together_whose_names_carry_their_fields(spar
 def test_names_of_responses_carry_their_fields(spark, tmp_path):
     land(tmp_path, "listener_id=5,payload_id=3,fetched_at=1700000000000001,plays.json", b"{}")
     assert [tuple(r) for r in landed.payload_folder(spark, str(tmp_path)).collect()] == [(3, 5, dt.datetime(2023, 11, 14, 22, 13, 20, 1), "{}")]
+
+
+def test_paths_of_landed_files_are_not_broadcast(spark, tmp_path):
+    land(tmp_path, "account_id=7/chase.csv", b"x")
+    land(tmp_path, "account_id=8/chase.csv", b"")
+    files = landed.whole_files(spark, str(tmp_path), landed.DOWNLOADS)
+    assert "Broadcast" not in files._jdf.queryExecution().executedPlan().toString()
+    assert sorted(bytes(r["content"]) for r in files.collect()) == [b"", b"x"]
