@@ -61,6 +61,17 @@ def test_a_plain_folder_loads_in_full_and_only_once(spark, tmp_path):
     assert spark.read.option("header", True).csv(export).count() == 2
 
 
+def test_a_load_without_accounts_broadcasts_no_stored_keys(spark, tmp_path):
+    land(tmp_path / "in", "chase.csv", statement(("01/02/2024", "Corner shop", "-5.00")))
+    tables = ledger(spark, tmp_path / "tables")
+    L.append_new_raw(tables, landed.statement_folder(spark, str(tmp_path / "in")), dt.datetime(2024, 1, 2))
+    land(tmp_path / "in", "stmt/chase.csv", statement(("01/02/2024", "CORNER SHOP", "-5.00"), ("01/03/2024", "Way out", "-7.00")))
+    batch = L.P.ledger_batch(L.S.data_lines(landed.statement_folder(spark, str(tmp_path / "in"))), dt.datetime(2024, 1, 3))
+    new = L.new_transactions(batch, L.raw_keys(tables.raw()))
+    assert "Broadcast" not in new._jdf.queryExecution().executedPlan().toString()
+    assert [r["description"] for r in new.collect()] == ["Way out"]
+
+
 def test_a_known_and_an_unknown_account_stay_apart(spark, tmp_path):
     row = ("01/02/2024", "Corner shop", "-5.00")
     land(tmp_path / "in", "chase.csv", statement(row))
